@@ -1,0 +1,54 @@
+"""Zipped GTFS timetable archives.
+
+A history of published feeds is kept as one zip per download. Each archive is read as
+one binary file; a task opens it and streams the chosen member table as CSV text in
+chunks, so no archive or member passes through the driver and a large member never
+sits in memory whole. Every value stays text (GTFS ids and times are not numbers);
+columns a member lacks are NULL.
+"""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+CHUNK_ROWS = 50_000
+
+
+def _member_rows(batches: Iterator[pd.DataFrame], member: str, columns: Sequence[str]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            archive = path.rstrip("/").rsplit("/", 1)[-1]
+            try:
+                zf = zipfile.ZipFile(io.BytesIO(content))
+            except zipfile.BadZipFile:
+                continue
+            names = {n.rsplit("/", 1)[-1]: n for n in zf.namelist()}
+            if member not in names:
+                continue
+            with zf.open(names[member]) as fh:
+                text = io.TextIOWrapper(fh, encoding="utf-8-sig", newline="")
+                reader = pd.read_csv(text, dtype=str, keep_default_na=False, chunksize=CHUNK_ROWS)
+                for chunk in reader:
+                    chunk.columns = [c.strip() for c in chunk.columns]
+                    out = pd.DataFrame({"archive": archive}, index=chunk.index)
+                    for c in columns:
+                        out[c] = chunk[c] if c in chunk.columns else None
+                    yield out.reset_index(drop=True)
+
+
+def read_feed_archives(spark: SparkSession, path: str, member: str, columns: Sequence[str], glob: str = "*.zip") -> DataFrame:
+    """Rows of ``member`` (e.g. ``stops.txt``) from every zip under ``path``.
+
+    Returns ``archive`` (the zip's file name) and ``columns`` as strings; empty
+    fields are empty strings, as GTFS writes them.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+    schema = StructType([StructField("archive", StringType())] + [StructField(c, StringType()) for c in columns])
+    cols = list(columns)
+    return files.mapInPandas(lambda it: _member_rows(it, member, cols), schema)
