@@ -93,7 +93,11 @@ def stop_legs(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
         "feed_version", strip_leading_zeros("stop_id").alias("stop_id"), "stop_lat", "stop_lon"
     )
     located = calls.join(broadcast_if_small(s), ["feed_version", "stop_id"], "left")
-    w = Window.partitionBy("feed_version", "trip_id").orderBy("stop_sequence")
+    # Calls sharing a sequence number (or one call matching several stops) are ordered
+    # by stop, times and coordinates, so the order is fixed.
+    w = Window.partitionBy("feed_version", "trip_id").orderBy(
+        "stop_sequence", "stop_id", "arr_s", "dep_s", "stop_lat", "stop_lon"
+    )
     nxt = {
         "nxt_stop_id": F.lead("stop_id").over(w),
         "nxt_lat": F.lead("stop_lat").over(w),
@@ -250,9 +254,12 @@ def scheduled_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def service_spans(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Per version, route and service: trips, first departure and last arrival (seconds)."""
+    dep, arr = gtfs_time_seconds("departure_time"), gtfs_time_seconds("arrival_time")
+    # Among several calls at the lowest (highest) sequence, a known time is preferred,
+    # then the earliest departure (latest arrival).
     per_trip = stop_times.groupBy("feed_version", "trip_id").agg(
-        F.min_by(gtfs_time_seconds("departure_time"), F.col("stop_sequence")).alias("start_s"),
-        F.max_by(gtfs_time_seconds("arrival_time"), F.col("stop_sequence")).alias("end_s"),
+        F.min_by(dep, F.struct(F.col("stop_sequence"), dep.isNull(), dep)).alias("start_s"),
+        F.max_by(arr, F.struct(F.col("stop_sequence"), arr.isNotNull(), arr)).alias("end_s"),
     )
     t = trips.select("feed_version", "trip_id", "route_id", "service_id")
     joined = t.join(per_trip, ["feed_version", "trip_id"], "inner")

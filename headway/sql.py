@@ -1,3 +1,22 @@
-"""Reference SQL for queries that plain SQL can state, used to cross-check the jobs."""
+"""Reference SQL for the queries that plain SQL can state.
 
-ORACLE_SQL: dict[str, str] = {}
+Each ``headway/plans/sql/<query>.sql`` file computes the same result as the Spark job of
+that name, written independently as one DuckDB statement over the stored tables
+(registered as views under their table names). Tests run both and compare.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def _load() -> dict[str, str]:
+    folder = resources.files("headway.plans").joinpath("sql")
+    out = {}
+    for entry in sorted(folder.iterdir(), key=lambda e: e.name):
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return out
+
+
+ORACLE_SQL: dict[str, str] = _load()
