@@ -1,6 +1,6 @@
 """Reference SQL for the queries that plain SQL can state.
 
-Each ``headway/plans/sql/<query>.sql`` file computes the same result as the Spark job of
+Each ``headway/<package>/sql/<query>.sql`` file (beside the job's own code) computes the same result as the Spark job of
 that name, written independently as one DuckDB statement over the stored tables
 (registered as views under their table names). Tests run both and compare.
 """
@@ -10,12 +10,16 @@ from __future__ import annotations
 from importlib import resources
 
 
+PACKAGES = ("headway.plans", "headway.streaming")
+
+
 def _load() -> dict[str, str]:
-    folder = resources.files("headway.plans").joinpath("sql")
     out = {}
-    for entry in sorted(folder.iterdir(), key=lambda e: e.name):
-        if entry.name.endswith(".sql"):
-            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    for package in PACKAGES:
+        folder = resources.files(package).joinpath("sql")
+        for entry in sorted(folder.iterdir(), key=lambda e: e.name):
+            if entry.name.endswith(".sql"):
+                out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
     return out
 
 
