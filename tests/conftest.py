@@ -16,6 +16,10 @@ def data_dir() -> str:
 def spark(tmp_path_factory):
     from pyspark.sql import SparkSession
 
+    # Python workers import the package too (archive reading runs in them).
+    root = str(Path(__file__).resolve().parents[1])
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (root, os.environ.get("PYTHONPATH")) if p)
+
     s = (
         SparkSession.builder.master("local[4]")
         .appName("headway-tests")
