@@ -2,6 +2,11 @@
 
 A tables folder holds one Parquet dataset per table, ``<folder>/<name>.parquet``; the
 dataset may be a single file or a partitioned directory. Schemas are declared.
+
+Fact tables stored as a few large row groups would be scanned by a few tasks, and all
+the narrow work after the scan (id clean-up, validation, map-side aggregation) would run
+there. When a fact table yields fewer input partitions than the cluster has cores, it
+is rebalanced to one partition per core; a table of many files is left as it is.
 """
 
 from __future__ import annotations
@@ -10,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway.schemas import TABLES
 
+# Tables that grow with the data; the others are timetable-sized.
+FACT_TABLES = ("position_reports", "feed_payloads", "ops_logs")
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -17,7 +25,16 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if name in FACT_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that would use fewer tasks than the cluster has cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 class Tables:
