@@ -52,11 +52,24 @@ def _rounded(row):
 
 
 def mismatches(got, want, limit: int = 5):
-    """Rows only in ``got`` and rows only in ``want``, after pairing close rows."""
-    from collections import Counter
-
-    g, w = Counter(map(_rounded, _rows(got))), Counter(map(_rounded, _rows(want)))
-    left, right = sorted((g - w).elements(), key=_key), sorted((w - g).elements(), key=_key)
+    """Rows only in ``got`` and rows only in ``want``, after pairing close rows.
+
+    Rows are first paired on values rounded to six places; the rest are paired on their
+    unrounded values, so two values either side of a rounding boundary still match.
+    """
+    from collections import defaultdict
+
+    by_key = defaultdict(list)
+    for r in _rows(want):
+        by_key[_rounded(r)].append(r)
+    left = []
+    for r in _rows(got):
+        bucket = by_key.get(_rounded(r))
+        if bucket:
+            bucket.pop()
+        else:
+            left.append(r)
+    right = sorted((r for rows in by_key.values() for r in rows), key=_key)
     unmatched_left = []
     for a in left:
         hit = next((i for i, b in enumerate(right) if _close(a, b)), None)
