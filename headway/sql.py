@@ -3,10 +3,14 @@
 Each ``headway/<package>/sql/<query>.sql`` file (beside the job's own code) computes the same result as the Spark job of
 that name, written independently as one DuckDB statement over the stored tables
 (registered as views under their table names). Tests run both and compare.
+
+A statement may use another query's result as a subquery by naming it in double braces,
+``{{silver_positions}}``; the name is replaced by that statement in parentheses.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -20,7 +24,17 @@ def _load() -> dict[str, str]:
         for entry in sorted(folder.iterdir(), key=lambda e: e.name):
             if entry.name.endswith(".sql"):
                 out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
-    return out
+    return {name: _expand(name, out, ()) for name in out}
+
+
+def _expand(name: str, texts: dict[str, str], seen: tuple[str, ...]) -> str:
+    if name in seen:
+        raise ValueError(f"SQL statements use each other in a cycle: {' -> '.join(seen + (name,))}")
+
+    def sub(m: re.Match) -> str:
+        return "(\n" + _expand(m.group(1), texts, seen + (name,)) + "\n)"
+
+    return re.sub(r"\{\{(\w+)\}\}", sub, texts[name])
 
 
 ORACLE_SQL: dict[str, str] = _load()
