@@ -253,11 +253,15 @@ _ORDER = (
 )
 
 
-def dwells(reports: DataFrame, gap_s: int = DWELL_GAP_S) -> DataFrame:
-    """Runs of consecutive stopped reports at one stop, per vehicle, as (route, stop, dwell_s)."""
+def dwells(reports: DataFrame, gap_s: int = DWELL_GAP_S, bucket_s: int = SESSION_BUCKET_S) -> DataFrame:
+    """Runs of consecutive stopped reports at one stop, per vehicle, as (route, stop, dwell_s).
+
+    Runs are found per vehicle and hour, then stitched across hours, so a vehicle id
+    shared by many rows is still spread over many tasks.
+    """
     df = reports.where(F.col("vehicle_id").isNotNull() & F.col("stop_id").isNotNull())
     df = df.withColumn("_state", F.when(is_stopped(), F.col("stop_n")))
-    runs = state_runs(df, "vehicle_id", "timestamp", "_state", gap_s, list(_ORDER), ["route_t"])
+    runs = state_runs(df, "vehicle_id", "timestamp", "_state", gap_s, list(_ORDER), ["route_t"], bucket_s=bucket_s)
     runs = runs.where(F.col("_state").isNotNull())
     return runs.select(
         F.col("route_t").alias("route_id"), F.col("_state").alias("stop_id"),
