@@ -22,12 +22,12 @@ def _bucket(ts: str, bucket_s: int):
     return F.floor(F.col(ts) / bucket_s)
 
 
-def sessions(df: DataFrame, entity: str, ts: str, gap_s: int, tags: str | None = None, bucket_s: int = BUCKET_S) -> DataFrame:
-    """Split each entity's rows (ordered by epoch seconds ``ts``) into sessions.
+def session_pieces(df: DataFrame, entity: str, ts: str, gap_s: int, tags: str | None = None, bucket_s: int = BUCKET_S) -> DataFrame:
+    """Pass 1 of :func:`sessions`: the sessions of each (entity, time bucket) on its own.
 
-    A new session starts when the gap to the previous row exceeds ``gap_s``. Returns one
-    row per session: ``entity, first_ts, last_ts, n_rows`` and, when ``tags`` is given,
-    ``tags`` = the distinct non-NULL values of that column in the session.
+    Returns ``entity, _b, _first, _last, _n`` (and ``_tags``, the distinct non-NULL
+    ``tags`` values) per piece. Pieces of one bucket are more than ``gap_s`` apart, so a
+    bucket holds at most ``bucket_s / gap_s + 1`` of them.
     """
     b = df.withColumn("_b", _bucket(ts, bucket_s))
     w = Window.partitionBy(entity, "_b").orderBy(ts)
@@ -37,7 +37,14 @@ def sessions(df: DataFrame, entity: str, ts: str, gap_s: int, tags: str | None =
     aggs = [F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count("*").alias("_n")]
     if tags:
         aggs.append(F.collect_set(tags).alias("_tags"))
-    pieces = b.groupBy(entity, "_b", "_piece").agg(*aggs)
+    return b.groupBy(entity, "_b", "_piece").agg(*aggs).drop("_piece")
+
+
+def stitch_sessions(pieces: DataFrame, entity: str, gap_s: int, tags: bool = False) -> DataFrame:
+    """Pass 2 of :func:`sessions`: join an entity's pieces across bucket edges.
+
+    Pieces must not overlap in time (true of pieces from :func:`session_pieces`).
+    """
     w2 = Window.partitionBy(entity).orderBy("_first")
     pgap = F.col("_first") - F.lag("_last").over(w2)
     pieces = pieces.withColumn("_new", F.coalesce(pgap > gap_s, F.lit(True)).cast("int"))
@@ -48,6 +55,17 @@ def sessions(df: DataFrame, entity: str, ts: str, gap_s: int, tags: str | None =
     return pieces.groupBy(entity, "_session").agg(*out_aggs).drop("_session")
 
 
+def sessions(df: DataFrame, entity: str, ts: str, gap_s: int, tags: str | None = None, bucket_s: int = BUCKET_S) -> DataFrame:
+    """Split each entity's rows (ordered by epoch seconds ``ts``) into sessions.
+
+    A new session starts when the gap to the previous row exceeds ``gap_s``. Returns one
+    row per session: ``entity, first_ts, last_ts, n_rows`` and, when ``tags`` is given,
+    ``tags`` = the distinct non-NULL values of that column in the session.
+    """
+    pieces = session_pieces(df, entity, ts, gap_s, tags, bucket_s)
+    return stitch_sessions(pieces, entity, gap_s, tags is not None)
+
+
 def state_runs(
     df: DataFrame, entity: str, ts: str, state: str, gap_s: int, order: list[str], first_cols: list[str],
     bucket_s: int = BUCKET_S,

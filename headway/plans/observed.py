@@ -186,12 +186,15 @@ SESSION_GAP_S = 600
 SESSION_BUCKET_S = 3600
 
 
-def activity_sessions(reports: DataFrame, gap_s: int = SESSION_GAP_S, bucket_s: int = SESSION_BUCKET_S) -> DataFrame:
-    """Sessions of each vehicle split by silences over ``gap_s``, across midnight."""
-    df = reports.where(F.col("vehicle_id").isNotNull()).select(
+def session_input(reports: DataFrame) -> DataFrame:
+    """Clean reports with a vehicle, as (vehicle_id, epoch microseconds, normalised trip)."""
+    return reports.where(F.col("vehicle_id").isNotNull()).select(
         "vehicle_id", F.unix_micros("dt_colc").alias("_us"), "trip_n"
     )
-    s = sessions(df, "vehicle_id", "_us", gap_s * 1_000_000, tags="trip_n", bucket_s=bucket_s * 1_000_000)
+
+
+def session_columns(s: DataFrame) -> DataFrame:
+    """Sessions from :func:`headway.operators.runs.sessions` in output columns."""
     return s.select(
         "vehicle_id",
         F.timestamp_micros("first_ts").alias("session_start"),
@@ -201,6 +204,12 @@ def activity_sessions(reports: DataFrame, gap_s: int = SESSION_GAP_S, bucket_s:
     )
 
 
+def activity_sessions(reports: DataFrame, gap_s: int = SESSION_GAP_S, bucket_s: int = SESSION_BUCKET_S) -> DataFrame:
+    """Sessions of each vehicle split by silences over ``gap_s``, across midnight."""
+    s = sessions(session_input(reports), "vehicle_id", "_us", gap_s * 1_000_000, tags="trip_n", bucket_s=bucket_s * 1_000_000)
+    return session_columns(s)
+
+
 def vehicle_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity_sessions(clean(spark, tables_dir))
 

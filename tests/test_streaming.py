@@ -119,3 +119,40 @@ def test_collection_health_over_several_files(spark, folder, tmp_path):
     got = health_table(table).read(spark).collect()
     want = duck(folder, "stream_collection_health")
     assert same(got, want), diff(got, want)
+
+
+def test_vehicle_sessions_stream_equals_batch_with_late_and_repeated_files(spark, folder, tmp_path):
+    from headway.plans.observed import vehicle_sessions
+    from headway.streaming.sessions import SessionStore, run_session_stream
+
+    use_utc(spark)
+    parts = split_into_files(spark, f"{folder}/position_reports.parquet", str(tmp_path / "parts"), 4, "dt_colc", BRONZE)
+    # A second copy of one part: identical rows arriving again in a later file.
+    again = str(tmp_path / "again")
+    spark.read.schema(BRONZE).parquet(parts[1]).coalesce(1).write.parquet(again)
+    src, store, ckpt = str(tmp_path / "bronze"), str(tmp_path / "store"), str(tmp_path / "ckpt")
+    link(parts[:2], src)
+    run_session_stream(spark, src, store, ckpt, max_files_per_trigger=1)
+    link(parts[2:] + [again], src)
+    run_session_stream(spark, src, store, ckpt, max_files_per_trigger=1)
+    run_session_stream(spark, src, store, ckpt, max_files_per_trigger=1)  # nothing new: no change
+    got = SessionStore(store).sessions(spark).collect()
+    want = vehicle_sessions(spark, folder).collect()
+    assert same(got, want), diff(got, want)
+    # Some sessions cross an hour edge, so pieces of different hours were stitched.
+    assert any(r.session_start.replace(minute=0, second=0, microsecond=0) != r.session_end.replace(
+        minute=0, second=0, microsecond=0) for r in want)
+
+
+def test_session_replay_of_a_batch_changes_nothing(spark, folder, tmp_path):
+    from headway.streaming.sessions import SessionStore
+
+    use_utc(spark)
+    rows = spark.read.schema(BRONZE).parquet(f"{folder}/position_reports.parquet")
+    first, second = rows.randomSplit([0.5, 0.5], seed=7)
+    s = SessionStore(str(tmp_path / "store"))
+    s.apply(first, 0)
+    s.apply(second, 1)
+    once = s.sessions(spark).collect()
+    s.apply(second, 1)  # the same batch id again, as after a failure before commit
+    assert same(s.sessions(spark).collect(), once)
