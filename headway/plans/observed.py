@@ -263,17 +263,21 @@ _ORDER = (
 
 
 def dwells(reports: DataFrame, gap_s: int = DWELL_GAP_S, bucket_s: int = SESSION_BUCKET_S) -> DataFrame:
-    """Runs of consecutive stopped reports at one stop, per vehicle, as (route, stop, dwell_s).
+    """Runs of consecutive stopped reports at one stop, per vehicle.
 
-    Runs are found per vehicle and hour, then stitched across hours, so a vehicle id
-    shared by many rows is still spread over many tasks.
+    One row per dwell: the trimmed route of its first report, stop id, ``start_ts`` (the
+    first report's ``dt_colc``) and ``dwell_s``. Runs are found per vehicle and hour,
+    then stitched across hours, so a vehicle id shared by many rows is still spread over
+    many tasks.
     """
     df = reports.where(F.col("vehicle_id").isNotNull() & F.col("stop_id").isNotNull())
     df = df.withColumn("_state", F.when(is_stopped(), F.col("stop_n")))
-    runs = state_runs(df, "vehicle_id", "timestamp", "_state", gap_s, list(_ORDER), ["route_t"], bucket_s=bucket_s)
+    runs = state_runs(
+        df, "vehicle_id", "timestamp", "_state", gap_s, list(_ORDER), ["route_t", "dt_colc"], bucket_s=bucket_s
+    )
     runs = runs.where(F.col("_state").isNotNull())
     return runs.select(
-        F.col("route_t").alias("route_id"), F.col("_state").alias("stop_id"),
+        F.col("route_t").alias("route_id"), F.col("_state").alias("stop_id"), F.col("dt_colc").alias("start_ts"),
         (F.col("last_ts") - F.col("first_ts")).alias("dwell_s"),
     )
 
@@ -286,10 +290,27 @@ def dwell_stats(reports: DataFrame, gap_s: int = DWELL_GAP_S) -> DataFrame:
     )
 
 
+def dwell_by_hour(reports: DataFrame, gap_s: int = DWELL_GAP_S, tz: str = config.TIME_ZONE) -> DataFrame:
+    """Dwells per stop and local hour of the dwell's start: count, mean, longest, total."""
+    d = dwells(reports, gap_s)
+    hour = calendar_features("start_ts", tz)["hour_of_day"]
+    return d.groupBy("stop_id", hour.alias("hour_of_day")).agg(
+        F.count("*").alias("n_dwells"),
+        F.avg("dwell_s").alias("avg_dwell_s"),
+        F.max("dwell_s").cast("long").alias("max_dwell_s"),
+        F.sum("dwell_s").cast("long").alias("total_dwell_s"),
+    )
+
+
 def observed_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dwell_stats(clean(spark, tables_dir))
 
 
+def stop_dwell_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when buses wait longest: dwell seconds per stop and local hour."""
+    return dwell_by_hour(clean(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # Silver-based reports
 
