@@ -1,4 +1,17 @@
-"""Live collection health from the operations log read as a stream."""
+"""Live collection health from the operations log read as a stream.
+
+Per five-minute bucket: rows collected, polls and warnings, with identical log rows
+counted once whatever order the log files arrive in. Each micro-batch:
+
+1. drops rows identical to a row of an earlier batch: an anti-join against the stored
+   rows of the same log days only (``seen``, partitioned by day and batch);
+2. stores its new rows under its own batch partition;
+3. writes its per-bucket counts as a delta under its batch id.
+
+The counts are sums, so the table is the sum of the deltas per bucket. Replaying a
+batch id rewrites only that batch's partitions; work per batch is bounded by the days
+it touches.
+"""
 
 from __future__ import annotations
 
@@ -9,22 +22,21 @@ from headway import config
 from headway.functions import extract_row_count, is_poll_row
 from headway.schemas import OPS_LOGS
 from headway.streaming.positions import _run, read_stream
-from headway.streaming.upsert import UpsertTable
+from headway.streaming.upsert import BATCH
 
 LOG_COLUMNS = ("time_stamp", "reporter", "warning_level", "info")
 
 
-def health_buckets(logs: DataFrame, width: str = config.BUCKET, dedup_horizon: str = "1 hour") -> DataFrame:
-    """Per five-minute bucket: rows collected, polls and warnings, identical rows once.
+def bucket_counts(logs: DataFrame, width: str = config.BUCKET) -> DataFrame:
+    """Per bucket of ``time_stamp``: sum of poll counts, polls and non-poll warnings.
 
-    Identical rows share their time, so ``dropDuplicatesWithinWatermark`` with a
-    watermark on the log time removes them while keeping the dedup state to the last
-    ``dedup_horizon`` of log time. Local wall-clock times are bucketed as UTC instants
-    (the session clock is UTC), which keeps the labels' wall-clock digits.
+    Local wall-clock times are bucketed as UTC instants (the session clock is UTC),
+    which keeps the labels' wall-clock digits.
     """
-    df = logs.withColumn("_t", F.col("time_stamp").cast("timestamp"))
-    df = df.withWatermark("_t", dedup_horizon).dropDuplicatesWithinWatermark(list(LOG_COLUMNS))
-    df = df.withColumns({"_poll": is_poll_row(), "_n": F.coalesce(extract_row_count("info"), F.lit(0))})
+    df = logs.withColumns(
+        {"_t": F.col("time_stamp").cast("timestamp"), "_poll": is_poll_row(),
+         "_n": F.coalesce(extract_row_count("info"), F.lit(0))}
+    )
     g = df.groupBy(F.window("_t", width).alias("w")).agg(
         F.sum(F.when(F.col("_poll"), F.col("_n")).otherwise(0)).cast("long").alias("new_rows"),
         F.count_if(F.col("_poll")).alias("polls"),
@@ -33,19 +45,78 @@ def health_buckets(logs: DataFrame, width: str = config.BUCKET, dedup_horizon: s
     return g.select(F.col("w.start").cast("timestamp_ntz").alias("bucket_start"), "new_rows", "polls", "warnings")
 
 
-def health_table(path: str) -> UpsertTable:
-    return UpsertTable(path, ["bucket_start"])
+class HealthStore:
+    """Stored distinct log rows and per-batch bucket deltas under one folder."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+        self.seen_dir = f"{self.path}/seen"
+        self.delta_dir = f"{self.path}/deltas"
+
+    @staticmethod
+    def _read(spark: SparkSession, path: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(path)
+        except Exception:
+            return None
+
+    @staticmethod
+    def _write(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+        (
+            df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partitions, BATCH)
+            .parquet(path)
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold one micro-batch of log rows into the store (idempotent per batch id)."""
+        spark = batch.sparkSession
+        row = F.to_json(F.struct(*[F.col(c) for c in LOG_COLUMNS]))
+        rows = (
+            batch.select(*LOG_COLUMNS)
+            .withColumns({"_h": F.sha2(row, 256), "_day": F.to_date("time_stamp")})
+            .dropDuplicates(["_day", "time_stamp", "_h"])
+            .persist()
+        )
+        new = rows
+        try:
+            # The days a batch touches are bounded by the calendar, so they are listed.
+            days = [r[0] for r in rows.select("_day").distinct().collect()]
+            seen = self._read(spark, self.seen_dir)
+            if seen is not None and days:
+                prior = seen.where(F.col("_day").isin(days) & (F.col(BATCH) < batch_id))
+                keys = ["_day", "time_stamp", "_h"]
+                new = rows.join(prior.select(*keys), keys, "left_anti").persist()
+            self._write(new, self.seen_dir, batch_id, "_day")
+            self._write(bucket_counts(new), self.delta_dir, batch_id)
+        finally:
+            rows.unpersist()
+            if new is not rows:
+                new.unpersist()
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """Current counts per bucket: the sum of every batch's delta."""
+        deltas = self._read(spark, self.delta_dir)
+        if deltas is None:
+            return None
+        return deltas.groupBy("bucket_start").agg(
+            *[F.sum(c).cast("long").alias(c) for c in ("new_rows", "polls", "warnings")]
+        )
+
+
+def health_table(path: str) -> HealthStore:
+    return HealthStore(path)
 
 
 def run_collection_health(
     spark: SparkSession, logs_path: str, output_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
 ) -> None:
-    table = health_table(output_dir)
+    store = health_table(output_dir)
     stream = read_stream(spark, logs_path, OPS_LOGS, max_files_per_trigger)
     q = (
-        health_buckets(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: table.merge(df, batch_id))
+        stream.writeStream.foreachBatch(lambda df, batch_id: store.apply(df, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -121,6 +121,39 @@ def test_collection_health_over_several_files(spark, folder, tmp_path):
     assert same(got, want), diff(got, want)
 
 
+def test_collection_health_exact_with_late_and_repeated_files(spark, folder, tmp_path):
+    from headway.schemas import OPS_LOGS
+
+    use_utc(spark)
+    parts = split_into_files(spark, f"{folder}/ops_logs.parquet", str(tmp_path / "parts"), 4, "time_stamp", OPS_LOGS)
+    again = str(tmp_path / "again")
+    spark.read.schema(OPS_LOGS).parquet(parts[0]).coalesce(1).write.parquet(again)
+    src, table, ckpt = str(tmp_path / "logs"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    link(parts[:2], src)  # newest first: days of log arrive after later ones
+    run_collection_health(spark, src, table, ckpt, max_files_per_trigger=1)
+    link(parts[2:] + [again], src)  # then the oldest, and a copy of the newest
+    run_collection_health(spark, src, table, ckpt, max_files_per_trigger=1)
+    run_collection_health(spark, src, table, ckpt)  # nothing new: no change
+    got = health_table(table).read(spark).collect()
+    want = duck(folder, "stream_collection_health")
+    assert same(got, want), diff(got, want)
+
+
+def test_collection_health_replay_of_a_batch_changes_nothing(spark, folder, tmp_path):
+    from headway.schemas import OPS_LOGS
+
+    use_utc(spark)
+    logs = spark.read.schema(OPS_LOGS).parquet(f"{folder}/ops_logs.parquet")
+    first, second = logs.randomSplit([0.5, 0.5], seed=3)
+    store = health_table(str(tmp_path / "store"))
+    store.apply(first, 0)
+    store.apply(second.unionByName(first.limit(50)), 1)  # some rows of batch 0 arrive again
+    once = store.read(spark).collect()
+    store.apply(second.unionByName(first.limit(50)), 1)  # batch 1 replayed, as after a failure before commit
+    assert same(store.read(spark).collect(), once)
+    assert same(once, duck(folder, "stream_collection_health"))
+
+
 def test_vehicle_sessions_stream_equals_batch_with_late_and_repeated_files(spark, folder, tmp_path):
     from headway.plans.observed import vehicle_sessions
     from headway.streaming.sessions import SessionStore, run_session_stream
