@@ -22,7 +22,7 @@ from headway import config
 from headway.functions import extract_row_count, is_poll_row
 from headway.schemas import OPS_LOGS
 from headway.streaming.positions import _run, read_stream
-from headway.streaming.upsert import BATCH
+from headway.streaming.upsert import read_or_none, store_unseen, write_batch
 
 LOG_COLUMNS = ("time_stamp", "reporter", "warning_level", "info")
 
@@ -53,52 +53,23 @@ class HealthStore:
         self.seen_dir = f"{self.path}/seen"
         self.delta_dir = f"{self.path}/deltas"
 
-    @staticmethod
-    def _read(spark: SparkSession, path: str) -> DataFrame | None:
-        try:
-            return spark.read.parquet(path)
-        except Exception:
-            return None
-
-    @staticmethod
-    def _write(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-        (
-            df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions, BATCH)
-            .parquet(path)
-        )
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of log rows into the store (idempotent per batch id)."""
-        spark = batch.sparkSession
         row = F.to_json(F.struct(*[F.col(c) for c in LOG_COLUMNS]))
         rows = (
             batch.select(*LOG_COLUMNS)
             .withColumns({"_h": F.sha2(row, 256), "_day": F.to_date("time_stamp")})
             .dropDuplicates(["_day", "time_stamp", "_h"])
-            .persist()
         )
-        new = rows
+        new = store_unseen(rows, self.seen_dir, ["_day", "time_stamp", "_h"], batch_id)
         try:
-            # The days a batch touches are bounded by the calendar, so they are listed.
-            days = [r[0] for r in rows.select("_day").distinct().collect()]
-            seen = self._read(spark, self.seen_dir)
-            if seen is not None and days:
-                prior = seen.where(F.col("_day").isin(days) & (F.col(BATCH) < batch_id))
-                keys = ["_day", "time_stamp", "_h"]
-                new = rows.join(prior.select(*keys), keys, "left_anti").persist()
-            self._write(new, self.seen_dir, batch_id, "_day")
-            self._write(bucket_counts(new), self.delta_dir, batch_id)
+            write_batch(bucket_counts(new), self.delta_dir, batch_id)
         finally:
-            rows.unpersist()
-            if new is not rows:
-                new.unpersist()
+            new.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """Current counts per bucket: the sum of every batch's delta."""
-        deltas = self._read(spark, self.delta_dir)
+        deltas = read_or_none(spark, self.delta_dir)
         if deltas is None:
             return None
         return deltas.groupBy("bucket_start").agg(

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from headway.operators.runs import session_pieces, stitch_sessions
 from headway.operators.validation import valid_reports
 from headway.schemas import BRONZE
-from headway.streaming.upsert import BATCH, UpsertTable
+from headway.streaming.upsert import BATCH, UpsertTable, read_or_none, store_unseen
 
 GAP_US = 600 * 1_000_000
 BUCKET_US = 3600 * 1_000_000
@@ -58,37 +58,16 @@ class SessionStore:
         self.seen_dir = f"{self.path}/seen"
         self.pieces = UpsertTable(f"{self.path}/pieces", ["vehicle_id", "_b"])
 
-    def _seen(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.seen_dir)
-        except Exception:
-            return None
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of bronze rows into the store (idempotent per batch id)."""
         spark = batch.sparkSession
-        rows = session_rows(batch).persist()
-        new = None
+        new = store_unseen(session_rows(batch), self.seen_dir, ["_day", "vehicle_id", "_us", "_h"], batch_id)
         try:
-            # The days a batch touches are bounded by the calendar, so they are listed.
-            days = [r[0] for r in rows.select("_day").distinct().collect()]
+            days = [r[0] for r in new.select("_day").distinct().collect()]
             if not days:
                 return
-            new = rows
-            seen = self._seen(spark)
-            if seen is not None:
-                prior = seen.where(F.col("_day").isin(days) & (F.col(BATCH) < batch_id))
-                keys = ["_day", "vehicle_id", "_us", "_h"]
-                new = rows.join(prior.select(*keys), keys, "left_anti").persist()
-            (
-                new.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("_day", BATCH)
-                .parquet(self.seen_dir)
-            )
             touched = new.select("vehicle_id", "_b").distinct()
-            stored = self._seen(spark).where(F.col("_day").isin(days) & (F.col(BATCH) <= batch_id))
+            stored = read_or_none(spark, self.seen_dir).where(F.col("_day").isin(days) & (F.col(BATCH) <= batch_id))
             hours = stored.join(touched, ["vehicle_id", "_b"], "left_semi")
             pieces = session_pieces(hours, "vehicle_id", "_us", GAP_US, tags="trip_n", bucket_s=BUCKET_US)
             per_hour = pieces.groupBy("vehicle_id", "_b").agg(
@@ -96,9 +75,7 @@ class SessionStore:
             )
             self.pieces.merge(per_hour, batch_id)
         finally:
-            rows.unpersist()
-            if new is not None and new is not rows:
-                new.unpersist()
+            new.unpersist()
 
     def sessions(self, spark: SparkSession) -> DataFrame | None:
         """Current sessions: ``vehicle_id, session_start, session_end, n_reports, n_trips``."""
