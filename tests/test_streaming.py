@@ -72,6 +72,30 @@ def test_dedup_stream_keeps_each_key_once_across_restarts(spark, folder, tmp_pat
     assert out.where(F.col("u_id").isNull()).count() == landed.where(F.col("u_id").isNull()).count()
 
 
+def test_recovery_skips_files_landing_after_the_stream_started(spark, folder, tmp_path):
+    import datetime as dt
+
+    from headway.streaming.positions import recover_late
+
+    use_utc(spark)
+    parts = split_into_files(spark, f"{folder}/feed_payloads.parquet", str(tmp_path / "parts"), 3, "landed_at", PAYLOADS)
+    src = str(tmp_path / "landing")
+    bronze, late, ckpt = str(tmp_path / "bronze"), str(tmp_path / "late"), str(tmp_path / "ckpt")
+    link(parts[:1], src)
+    run_dedup_stream(spark, src, bronze, late, ckpt)
+    before = bronze_with_late(spark, bronze, late).count()
+    started = dt.datetime.now(dt.timezone.utc)
+    link(parts[1:], src)  # lands while a run is in progress; that run's stream never saw it
+    recover_late(spark, src, bronze, late, started)
+    assert bronze_with_late(spark, bronze, late).count() == before
+    run_dedup_stream(spark, src, bronze, late, ckpt)  # the next run takes the new files
+    out = bronze_with_late(spark, bronze, late)
+    landed = landed_rows(spark.read.schema(PAYLOADS).parquet(f"{folder}/feed_payloads.parquet"))
+    keyed = out.where(F.col("u_id").isNotNull())
+    assert keyed.count() == keyed.select("u_id").distinct().count()
+    assert keyed.select("u_id").distinct().count() == landed.where(F.col("u_id").isNotNull()).select("u_id").distinct().count()
+
+
 def duck(folder, name):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
