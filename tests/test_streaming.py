@@ -117,6 +117,29 @@ def test_volume_windows_exact_with_late_files_and_restart(spark, folder, tmp_pat
     assert same(got, want), diff(got, want)
 
 
+def test_volume_replay_of_a_batch_changes_nothing(spark, folder, tmp_path):
+    from headway.streaming.positions import bad_clock
+
+    use_utc(spark)
+    rows = spark.read.schema(BRONZE).parquet(f"{folder}/position_reports.parquet")
+    first, second = rows.randomSplit([0.5, 0.5], seed=11)
+    extra = spark.createDataFrame(first.limit(100).collect(), BRONZE)  # rows of batch 0 arriving again
+    store = volume_table(str(tmp_path / "store"))
+    store.apply(first, 0)
+    store.apply(second.unionByName(extra), 1)
+    once = store.read(spark).collect()
+    store.apply(second.unionByName(extra), 1)  # batch 1 replayed after a failure
+    assert same(store.read(spark).collect(), once)
+
+    def good(df):
+        return df.where(~F.coalesce(bad_clock(), F.lit(False))).count()
+
+    # Repeats count as reports; vehicles stay distinct.
+    assert sum(r.n_reports for r in once) == good(rows) + good(extra)
+    assert same([(r.window_start, r.route_id, r.n_vehicles) for r in once],
+                [(r[0], r[2], r[4]) for r in duck(folder, "stream_volume_windows")])
+
+
 def test_latest_position_ignores_older_reports_arriving_later(spark, folder, tmp_path):
     use_utc(spark)
     parts = split_into_files(spark, f"{folder}/position_reports.parquet", str(tmp_path / "parts"), 3, "dt_colc", BRONZE)
