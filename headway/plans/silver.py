@@ -85,7 +85,12 @@ def match_to_stops(first: DataFrame, key: DataFrame, on_version: bool = False) -
 
 
 def silver_rows(matched: DataFrame, tz: str = config.TIME_ZONE, speed_factor: float = 1.0) -> DataFrame:
-    """Distance, rows per vehicle timestamp and calendar features; silver columns."""
+    """Distance, rows per vehicle timestamp and calendar features; silver columns.
+
+    Rows per (day, vehicle, report second) are counted with a window: a group is bounded
+    by the entities of the polls reporting that second, even for a vehicle id shared by
+    many vehicles.
+    """
     per_ts = Window.partitionBy("day", "vehicle_id", "dt_colc")
     n = F.when(F.col("vehicle_id").isNull(), F.lit(1)).otherwise(F.sum("_mult").over(per_ts)).cast("long")
     km = truncate_2(haversine_km(LAT_R, LON_R, "stop_lat", "stop_lon"))
