@@ -219,7 +219,9 @@ def write_silver(silver: DataFrame, path: str, fmt: str = "parquet", files_per_d
     )
     writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("obs_date")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        from headway.sources.exports import CSV_VERBATIM
+
+        writer.options(**CSV_VERBATIM).csv(path)
     else:
         writer.parquet(path)
 
