@@ -115,18 +115,44 @@ def silver_rows(matched: DataFrame, tz: str = config.TIME_ZONE, speed_factor: fl
     return out.select(*[renamed.get(c, F.col(c)).alias(c) for c in SILVER_COLUMNS], *extra, "_mult")
 
 
-def silver_from(bronze: DataFrame, key: DataFrame, tz: str = config.TIME_ZONE) -> DataFrame:
+def on_local_days(bronze: DataFrame, days, tz: str = config.TIME_ZONE) -> DataFrame:
+    """Bronze rows whose local day (of ``dt_colc`` in ``tz``) is one of ``days``.
+
+    A UTC range from the day before the first day to two days after the last one holds
+    every instant of those local days in any zone, and is a plain comparison on the
+    stored column, so the Parquet scan skips row groups outside it. The exact local-day
+    test follows.
+    """
+    import datetime as dt
+
+    from headway.functions import local_date
+
+    days = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in days})
+    lo = dt.datetime.combine(days[0] - dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    hi = dt.datetime.combine(days[-1] + dt.timedelta(days=2), dt.time(), dt.timezone.utc)
+    near = bronze.where((F.col("dt_colc") >= F.lit(lo)) & (F.col("dt_colc") < F.lit(hi)))
+    return near.where(local_date("dt_colc", tz).isin(days))
+
+
+def silver_from(bronze: DataFrame, key: DataFrame, tz: str = config.TIME_ZONE, days=None) -> DataFrame:
+    """Silver rows of every local day of ``bronze``, or only of ``days`` when given.
+
+    Every step works within one local day, so restricting the days first gives the
+    same rows for those days as the whole run.
+    """
+    if days is not None:
+        bronze = on_local_days(bronze, days, tz)
     p = prepared(bronze, tz)
     first = first_reports(p.where("ok"))
     return silver_rows(match_to_stops(first, key), tz).drop("_mult")
 
 
-def silver_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver rows for every local day of bronze, matched to the newest route key."""
+def silver_positions(spark: SparkSession, tables_dir: str, days=None) -> DataFrame:
+    """Silver rows for every local day of bronze (or only ``days``), matched to the newest route key."""
     use_utc(spark)
     t = Tables(spark, tables_dir)
     key = route_key(t.trips, t.stop_times, t.stops)
-    return silver_from(t.position_reports, key)
+    return silver_from(t.position_reports, key, days=days)
 
 
 def silver_positions_at_version(spark: SparkSession, tables_dir: str) -> DataFrame:
