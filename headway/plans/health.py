@@ -28,6 +28,29 @@ def log_rows(logs: DataFrame) -> DataFrame:
     )
 
 
+def on_log_days(logs: DataFrame, days) -> DataFrame:
+    """Log rows whose wall-clock date is one of ``days``.
+
+    The half-open range from the first day to the day after the last is a comparison on
+    the stored column, so the Parquet scan skips row groups outside it.
+    """
+    import datetime as dt
+
+    days = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in days})
+    if not days:
+        return logs.where(F.lit(False))
+    lo = F.lit(days[0]).cast("timestamp_ntz")
+    hi = F.lit(days[-1] + dt.timedelta(days=1)).cast("timestamp_ntz")
+    near = logs.where((F.col("time_stamp") >= lo) & (F.col("time_stamp") < hi))
+    return near.where(F.to_date("time_stamp").isin(days))
+
+
+def _logs(spark: SparkSession, tables_dir: str, days=None) -> DataFrame:
+    use_utc(spark)
+    logs = Tables(spark, tables_dir).ops_logs
+    return logs if days is None else on_log_days(logs, days)
+
+
 def volume_series(logs: DataFrame, width: str = config.BUCKET) -> DataFrame:
     """Rows collected per bucket between each day's first and last poll, gaps filled.
 
@@ -53,9 +76,8 @@ def volume_series(logs: DataFrame, width: str = config.BUCKET) -> DataFrame:
     )
 
 
-def collection_volume_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
-    return volume_series(Tables(spark, tables_dir).ops_logs)
+def collection_volume_series(spark: SparkSession, tables_dir: str, days=None) -> DataFrame:
+    return volume_series(_logs(spark, tables_dir, days))
 
 
 def outages(logs: DataFrame) -> DataFrame:
@@ -86,9 +108,8 @@ def outages(logs: DataFrame) -> DataFrame:
     return runs.select("log_date", "start_ts", "end_ts", "prev_ts", "n_rows")
 
 
-def collection_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
-    return outages(Tables(spark, tables_dir).ops_logs)
+def collection_outages(spark: SparkSession, tables_dir: str, days=None) -> DataFrame:
+    return outages(_logs(spark, tables_dir, days))
 
 
 def event_markers(logs: DataFrame) -> DataFrame:
@@ -99,9 +120,8 @@ def event_markers(logs: DataFrame) -> DataFrame:
     )
 
 
-def collection_event_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
-    return event_markers(Tables(spark, tables_dir).ops_logs)
+def collection_event_markers(spark: SparkSession, tables_dir: str, days=None) -> DataFrame:
+    return event_markers(_logs(spark, tables_dir, days))
 
 
 def log_totals(logs: DataFrame) -> DataFrame:
@@ -114,9 +134,8 @@ def log_totals(logs: DataFrame) -> DataFrame:
     )
 
 
-def collection_log_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
-    return log_totals(Tables(spark, tables_dir).ops_logs)
+def collection_log_totals(spark: SparkSession, tables_dir: str, days=None) -> DataFrame:
+    return log_totals(_logs(spark, tables_dir, days))
 
 
 def daily_summary(funnel: DataFrame, totals: DataFrame, spans: DataFrame) -> DataFrame:

@@ -128,6 +128,8 @@ def on_local_days(bronze: DataFrame, days, tz: str = config.TIME_ZONE) -> DataFr
     from headway.functions import local_date
 
     days = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in days})
+    if not days:
+        return bronze.where(F.lit(False))
     lo = dt.datetime.combine(days[0] - dt.timedelta(days=1), dt.time(), dt.timezone.utc)
     hi = dt.datetime.combine(days[-1] + dt.timedelta(days=2), dt.time(), dt.timezone.utc)
     near = bronze.where((F.col("dt_colc") >= F.lit(lo)) & (F.col("dt_colc") < F.lit(hi)))

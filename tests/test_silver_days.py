@@ -26,3 +26,21 @@ def test_day_range_reaches_the_scan(spark, capsys):
     silver_positions(spark, f"{data_dir()}/sf0.01", days=[dt.date(2024, 3, 2)]).explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(dt_colc" in plan and "LessThan(dt_colc" in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["collection_volume_series", "collection_outages", "collection_event_markers", "collection_log_totals"]
+)
+def test_log_days_equal_full_run(spark, name):
+    from headway.plans import health
+
+    job = getattr(health, name)
+    path = f"{data_dir()}/sf0.01"
+    full = job(spark, path)
+    days = sorted(r[0] for r in full.select("log_date").distinct().collect())
+    pick = days[-1:]
+    assert job(spark, path, days=[]).count() == 0
+    want = full.where(F.col("log_date").isin(pick)).collect()
+    got = job(spark, path, days=pick).collect()
+    assert len(want) > 0
+    assert same(got, want), diff(got, want)
