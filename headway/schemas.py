@@ -77,6 +77,11 @@ OPTIONAL_COLUMNS = {
 }
 
 # Output schemas of the stored derived tables.
+ROUTE_KEY = _schema(
+    ("route_id", S), ("service_id", S), ("trip_id", S), ("trip_headsign", S), ("direction_id", I),
+    ("stop_sequence", I), ("stop_id", S), ("stop_name", S), ("stop_lat", D), ("stop_lon", D), ("feed_version", S),
+)
+
 TRIP_SPEEDS = _schema(
     ("trip_id", S), ("feed_version", S), ("tot_dist", D), ("tot_idle_time", L), ("tot_trvl_time", L),
     ("tot_trip_time", L), ("avg_trip_speed", D), ("avg_trvl_speed", D),
@@ -91,5 +96,5 @@ SILVER_COLUMNS = (
 
 __all__ = [
     "BRONZE", "PAYLOADS", "FEED_INFO", "ROUTES", "TRIPS", "STOPS", "STOP_TIMES", "OPS_LOGS", "TABLES",
-    "TIMETABLE_TABLES", "OPTIONAL_COLUMNS", "TRIP_SPEEDS", "SILVER_COLUMNS",
+    "TIMETABLE_TABLES", "OPTIONAL_COLUMNS", "ROUTE_KEY", "TRIP_SPEEDS", "SILVER_COLUMNS",
 ]
