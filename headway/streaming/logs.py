@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from headway import config
 from headway.functions import extract_row_count, is_poll_row
 from headway.schemas import OPS_LOGS
-from headway.streaming.positions import _run, read_stream
+from headway.streaming.positions import launch, read_stream
 from headway.streaming.upsert import read_or_none, store_unseen, write_batch
 
 LOG_COLUMNS = ("time_stamp", "reporter", "warning_level", "info")
@@ -83,16 +83,14 @@ def health_table(path: str) -> HealthStore:
 
 def run_collection_health(
     spark: SparkSession, logs_path: str, output_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
-) -> None:
+    processing_time: str | None = None,
+):
     store = health_table(output_dir)
     stream = read_stream(spark, logs_path, OPS_LOGS, max_files_per_trigger)
-    q = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: store.apply(df, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: store.apply(df, batch_id)).option(
+        "checkpointLocation", checkpoint
     )
-    _run(q)
+    return launch(writer, processing_time)
 
 
 def stream_collection_health(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,19 +95,17 @@ class SessionStore:
 
 def run_session_stream(
     spark: SparkSession, bronze_path: str, store_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
-) -> None:
+    processing_time: str | None = None,
+):
     """Process every bronze file not yet seen by this checkpoint into the session store."""
-    from headway.streaming.positions import _run, read_stream
+    from headway.streaming.positions import launch, read_stream
 
     store = SessionStore(store_dir)
     stream = read_stream(spark, bronze_path, BRONZE, max_files_per_trigger)
-    q = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: store.apply(df, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: store.apply(df, batch_id)).option(
+        "checkpointLocation", checkpoint
     )
-    _run(q)
+    return launch(writer, processing_time)
 
 
 def vehicle_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -236,3 +236,21 @@ def test_session_replay_of_a_batch_changes_nothing(spark, folder, tmp_path):
     once = s.sessions(spark).collect()
     s.apply(second, 1)  # the same batch id again, as after a failure before commit
     assert same(s.sessions(spark).collect(), once)
+
+
+def test_collection_health_on_a_processing_time_trigger(spark, folder, tmp_path):
+    from headway.schemas import OPS_LOGS
+
+    use_utc(spark)
+    parts = split_into_files(spark, f"{folder}/ops_logs.parquet", str(tmp_path / "parts"), 2, "time_stamp", OPS_LOGS)
+    src, table, ckpt = str(tmp_path / "logs"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    link(parts, src)
+    query = run_collection_health(spark, src, table, ckpt, processing_time="1 second")
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = health_table(table).read(spark).collect()
+    want = duck(folder, "stream_collection_health")
+    assert same(got, want), diff(got, want)
