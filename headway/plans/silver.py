@@ -230,13 +230,18 @@ def quarantine_invalid_positions(spark: SparkSession, tables_dir: str) -> DataFr
     return quarantine(Tables(spark, tables_dir).position_reports)
 
 
-def write_silver(silver: DataFrame, path: str, fmt: str = "parquet", files_per_day: int | None = None) -> None:
+def write_silver(silver: DataFrame, path: str, fmt: str = "parquet", files_per_day: int | None = None) -> int:
     """Write one partition per day; a rerun replaces only the days it writes.
 
+    Returns the number of rows written, observed during the write itself (no second
+    pass over the data), for the run's log line.
+
     Rows are range-partitioned on (day, vehicle, time) so a large day spreads over many
     tasks, and each file is sorted by vehicle, timestamp, stop sequence and distance
     descending, NULLs last. A day with no rows writes nothing.
     """
+    from pyspark.sql import Observation
+
     n = files_per_day or int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = silver.repartitionByRange(n, "obs_date", "vehicle_id", "batch_timestamp").sortWithinPartitions(
         F.col("obs_date"),
@@ -245,6 +250,10 @@ def write_silver(silver: DataFrame, path: str, fmt: str = "parquet", files_per_d
         F.col("stop_sequence").asc_nulls_last(),
         F.col("km2nxtstp").desc_nulls_last(),
     )
+    # Observed above the range exchange: the job sampling range bounds reads the rows
+    # below it, and would otherwise count them a second time.
+    written = Observation("silver_rows")
+    ordered = ordered.observe(written, F.count(F.lit(1)).alias("rows"))
     writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("obs_date")
     if fmt == "csv":
         from headway.sources.exports import CSV_VERBATIM
@@ -252,6 +261,7 @@ def write_silver(silver: DataFrame, path: str, fmt: str = "parquet", files_per_d
         writer.options(**CSV_VERBATIM).csv(path)
     else:
         writer.parquet(path)
+    return int(written.get.get("rows", 0))
 
 
 def write_quarantine(bad: DataFrame, path: str) -> None:

@@ -44,3 +44,18 @@ def test_log_days_equal_full_run(spark, name):
     got = job(spark, path, days=pick).collect()
     assert len(want) > 0
     assert same(got, want), diff(got, want)
+
+
+def test_write_silver_counts_rows_and_rerun_replaces_days(spark, tmp_path):
+    from headway.plans.silver import write_silver
+
+    path = f"{data_dir()}/sf0.01"
+    out = str(tmp_path / "silver")
+    full = silver_positions(spark, path)
+    n = write_silver(full, out)
+    stored = spark.read.parquet(out)
+    assert n == full.count() == stored.count()
+    days = sorted(r[0] for r in full.select("obs_date").distinct().collect())
+    again = write_silver(silver_positions(spark, path, days=days[:1]), out)  # rerun of one day
+    assert again == full.where(F.col("obs_date") == days[0]).count()
+    assert spark.read.parquet(out).count() == n
