@@ -32,6 +32,26 @@ def max_version_of(*dfs: DataFrame, col: str = "feed_version") -> Column:
     return u.select(F.max_by("v", version_number("v"))).scalar()
 
 
+def newest_versions(**tables: DataFrame) -> dict[str, str | None]:
+    """The newest version of each named table, read in one small job.
+
+    One row per table comes back to the driver. Filters on the returned literals prune
+    ``feed_version`` partitions when the query is planned, instead of running one
+    scalar subquery per table each time a plan that uses them executes.
+    """
+    parts = [max_version_col(df).select(F.lit(name).alias("_table"), "v") for name, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["_table"]: r["v"] for r in union.collect()}
+
+
+def newest_of(versions) -> str | None:
+    """The numerically largest of some version texts (non-numbers ignored), or None."""
+    numeric = [v for v in versions if v is not None and v.strip().lstrip("+-").isdigit()]
+    return max(numeric, key=lambda v: int(v)) if numeric else None
+
+
 def at_version(df: DataFrame, version: Column, col: str = "feed_version") -> DataFrame:
     return df.where(F.col(col) == version)
 

@@ -18,7 +18,7 @@ from headway.functions import (
     strip_leading_zeros,
 )
 from headway.operators.joins import broadcast_if_small
-from headway.operators.versions import at_latest, at_version, max_version, max_version_of
+from headway.operators.versions import at_version, max_version, newest_of, newest_versions
 from headway.session import use_utc
 from headway.sources.tables import Tables
 
@@ -33,12 +33,13 @@ def route_key(trips: DataFrame, stop_times: DataFrame, stops: DataFrame) -> Data
     largest of the three. Trips left-join calls on ``trip_id`` as stored (a trip with no
     calls keeps one row), calls left-join stops on the normalised stop id.
     """
-    v = max_version_of(trips, stops, stop_times)
-    t = at_latest(trips).select("route_id", "service_id", "trip_id", "trip_headsign", "direction_id")
-    calls = at_latest(stop_times).select(
+    newest = newest_versions(trips=trips, stops=stops, stop_times=stop_times)
+    v = F.lit(newest_of(newest.values())).cast("string")
+    t = at_version(trips, F.lit(newest["trips"])).select("route_id", "service_id", "trip_id", "trip_headsign", "direction_id")
+    calls = at_version(stop_times, F.lit(newest["stop_times"])).select(
         "trip_id", "stop_sequence", normalize_id("stop_id").alias("stop_id")
     )
-    s = at_latest(stops).select(
+    s = at_version(stops, F.lit(newest["stops"])).select(
         normalize_id("stop_id").alias("stop_id"), "stop_name", "stop_lat", "stop_lon"
     ).where(F.col("stop_id").isNotNull())
     key = t.join(calls, "trip_id", "left").join(broadcast_if_small(s), "stop_id", "left")
