@@ -424,12 +424,15 @@ def observed_segment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segment_times(silver, key)
 
 
-def adherence(silver: DataFrame, key: DataFrame, stop_times: DataFrame, tz: str = config.TIME_ZONE) -> DataFrame:
+def adherence(
+    silver: DataFrame, key: DataFrame, stop_times: DataFrame, tz: str = config.TIME_ZONE, with_route: bool = False,
+) -> DataFrame:
     """Delay of each first arrival against the scheduled arrival of its call.
 
     The service day is the observation day or the day before, whichever gives the
     smaller absolute delay (ties keep the observation day), so trips after midnight
-    compare with the previous service day's ``25:10:00``.
+    compare with the previous service day's ``25:10:00``. ``with_route`` adds the
+    trimmed route id of the arrival's report as ``route_id``.
     """
     from headway.functions import gtfs_time_seconds
 
@@ -448,9 +451,36 @@ def adherence(silver: DataFrame, key: DataFrame, stop_times: DataFrame, tz: str
     return j.select(
         "obs_date", "vehicle_id", F.col("trip_trip_id").alias("trip_id"), "stop_sequence",
         F.col("ts").alias("observed_ts"), F.timestamp_seconds(obs_s - F.col("delay_s")).alias("scheduled_ts"), "delay_s",
+        *([strip_ws("trip_route_id").alias("route_id")] if with_route else []),
     )
 
 
 def schedule_adherence(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver, key, t = _silver_and_key(spark, tables_dir)
     return adherence(silver, key, t.stop_times)
+
+
+def delay_profile(delays: DataFrame, tz: str = config.TIME_ZONE, accuracy: int = 10000) -> DataFrame:
+    """Per route and local hour of arrival: arrivals, mean, median and 90th percentile delay.
+
+    Percentiles come from ``percentile_approx``: each group keeps a sketch of bounded
+    size, merged map-side, so a route with a large share of all arrivals never gathers
+    its delays in one task. A reported value's rank is within ``n / accuracy`` of the
+    exact rank.
+    """
+    hour = calendar_features("observed_ts", tz)["hour_of_day"]
+    g = delays.groupBy("route_id", hour.alias("hour_of_day")).agg(
+        F.count("*").alias("n_arrivals"),
+        F.avg("delay_s").alias("avg_delay_s"),
+        F.percentile_approx("delay_s", [0.5, 0.9], accuracy).alias("_p"),
+    )
+    return g.select(
+        "route_id", "hour_of_day", "n_arrivals", "avg_delay_s",
+        F.col("_p")[0].alias("median_delay_s"), F.col("_p")[1].alias("p90_delay_s"),
+    )
+
+
+def route_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when service runs late: delay percentiles per route and local hour."""
+    silver, key, t = _silver_and_key(spark, tables_dir)
+    return delay_profile(adherence(silver, key, t.stop_times, with_route=True))

@@ -51,3 +51,27 @@ def test_speed_quantiles_rank_within_one_percent(spark):
             ranks = [i + 1 for i, x in enumerate(values) if x == value]
             assert ranks, (route, value)
             assert min(abs(r - target) for r in ranks) <= max(0.01 * n, 1), (route, q, value)
+
+
+def test_route_delay_profile_ranks_and_means(spark):
+    from collections import defaultdict
+
+    from headway.plans.observed import _silver_and_key, adherence, route_delay_profile
+    from headway.functions import calendar_features
+
+    folder = f"{data_dir()}/sf0.01"
+    silver, key, t = _silver_and_key(spark, folder)
+    rows = adherence(silver, key, t.stop_times, with_route=True)
+    hour = calendar_features("observed_ts")["hour_of_day"]
+    groups = defaultdict(list)
+    for r in rows.select("route_id", hour.alias("h"), "delay_s").collect():
+        groups[(r.route_id, r.h)].append(r.delay_s)
+    got = {(r.route_id, r.hour_of_day): r for r in route_delay_profile(spark, folder).collect()}
+    assert set(got) == set(groups) and len(groups) > 10
+    for k, values in groups.items():
+        r, n = got[k], len(values)
+        assert r.n_arrivals == n
+        assert math.isclose(r.avg_delay_s, sum(values) / n, rel_tol=1e-9, abs_tol=1e-9)
+        for p, x in ((0.5, r.median_delay_s), (0.9, r.p90_delay_s)):
+            below, upto = sum(v < x for v in values), sum(v <= x for v in values)
+            assert below - 1 <= p * n <= upto + 1, (k, p, x)
