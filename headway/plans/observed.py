@@ -382,6 +382,47 @@ def trip_observed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage(silver, key)
 
 
+def stop_passes(silver: DataFrame) -> DataFrame:
+    """First sighting of each vehicle trip at each stop, per day and trimmed route."""
+    df = matched(silver).where(F.col("vehicle_id").isNotNull() & F.col("trip_route_id").isNotNull())
+    return df.groupBy(
+        "obs_date", strip_ws("trip_route_id").alias("route_id"), "stop_id", "vehicle_id", "trip_trip_id"
+    ).agg(F.min("batch_timestamp").alias("ts"))
+
+
+def headway_regularity(silver: DataFrame, tz: str = config.TIME_ZONE) -> DataFrame:
+    """Observed seconds between consecutive passes at a stop, per route, stop and local hour.
+
+    A pass is a vehicle trip's first sighting at the stop; each pass after the first of
+    its day, route and stop gives one headway, counted in the local hour of the later
+    pass. ``cv_headway`` (population standard deviation over mean) is 0 for perfectly
+    even service. Windows run per day, route and stop, so a group holds one stop's
+    passes of one day.
+    """
+    p = stop_passes(silver)
+    w = Window.partitionBy("obs_date", "route_id", "stop_id").orderBy("ts", "vehicle_id", "trip_trip_id")
+    h = p.withColumn("_prev", F.lag("ts").over(w)).where(F.col("_prev").isNotNull())
+    h = h.withColumn("headway_s", F.unix_seconds("ts") - F.unix_seconds("_prev"))
+    hour = calendar_features("ts", tz)["hour_of_day"]
+    g = h.groupBy("route_id", "stop_id", hour.alias("hour_of_day")).agg(
+        F.count("*").alias("n_headways"),
+        F.avg("headway_s").alias("avg_headway_s"),
+        F.min("headway_s").alias("min_headway_s"),
+        F.max("headway_s").alias("max_headway_s"),
+        F.stddev_pop("headway_s").alias("_sd"),
+    )
+    return g.select(
+        "route_id", "stop_id", "hour_of_day", "n_headways", "avg_headway_s", "min_headway_s", "max_headway_s",
+        F.try_divide("_sd", "avg_headway_s").alias("cv_headway"),
+    )
+
+
+def observed_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How evenly vehicles pass each stop: observed headways per route, stop and hour."""
+    silver, _, _ = _silver_and_key(spark, tables_dir)
+    return headway_regularity(silver)
+
+
 def first_arrivals(silver: DataFrame) -> DataFrame:
     """First sighting of each vehicle trip at each scheduled stop call, per day."""
     df = matched(silver).where(F.col("vehicle_id").isNotNull())
