@@ -73,3 +73,18 @@ def test_haversine(spark):
     h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(-0.04) / 2) ** 2
     assert got[0] == pytest.approx(2 * 6371 * math.atan2(math.sqrt(h), math.sqrt(1 - h)))
     assert got[1] is None
+
+
+def test_newest_versions_agree_with_spark_ordering(spark):
+    from pyspark.sql import functions as F
+
+    from headway.operators.versions import max_version, newest_of, newest_versions
+
+    # Made-up version texts: padded, signed, not numbers, NULL.
+    texts = ["20240101", " 20240301", "9", "+20231201", "draft", None, "2024.0"]
+    df = spark.createDataFrame([(t,) for t in texts], "feed_version string")
+    got = newest_versions(a=df, b=df.where(F.col("feed_version") == "9"))
+    assert got == {"a": " 20240301", "b": "9"}
+    assert spark.range(1).select(max_version(df)).first()[0] == got["a"]
+    assert newest_of(texts) == " 20240301"
+    assert newest_of(["draft", None]) is None
