@@ -74,6 +74,7 @@ def test_dedup_stream_keeps_each_key_once_across_restarts(spark, folder, tmp_pat
 
 def test_recovery_skips_files_landing_after_the_stream_started(spark, folder, tmp_path):
     import datetime as dt
+    import time
 
     from headway.streaming.positions import recover_late
 
@@ -82,6 +83,7 @@ def test_recovery_skips_files_landing_after_the_stream_started(spark, folder, tm
     src = str(tmp_path / "landing")
     bronze, late, ckpt = str(tmp_path / "bronze"), str(tmp_path / "late"), str(tmp_path / "ckpt")
     link(parts[:1], src)
+    time.sleep(1.1)  # file times may be whole seconds: let the first file land a second before the run
     run_dedup_stream(spark, src, bronze, late, ckpt)
     before = bronze_with_late(spark, bronze, late).count()
     started = dt.datetime.now(dt.timezone.utc)
