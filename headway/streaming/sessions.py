@@ -53,10 +53,13 @@ def session_rows(bronze: DataFrame) -> DataFrame:
 class SessionStore:
     """The stored rows and the (vehicle, hour) piece table under one folder."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, snapshot_every: int = 1000):
+        """``snapshot_every``: batches between snapshots of the piece table (see
+        :class:`~headway.streaming.upsert.UpsertTable`); a snapshot rewrites every piece
+        of history, so it is rare, and reads cover it plus the batches since."""
         self.path = path.rstrip("/")
         self.seen_dir = f"{self.path}/seen"
-        self.pieces = UpsertTable(f"{self.path}/pieces", ["vehicle_id", "_b"])
+        self.pieces = UpsertTable(f"{self.path}/pieces", ["vehicle_id", "_b"], snapshot_every=snapshot_every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of bronze rows into the store (idempotent per batch id)."""

@@ -238,6 +238,12 @@ def test_session_replay_of_a_batch_changes_nothing(spark, folder, tmp_path):
     once = s.sessions(spark).collect()
     s.apply(second, 1)  # the same batch id again, as after a failure before commit
     assert same(s.sessions(spark).collect(), once)
+    # With a snapshot at every batch after the first, the sessions are the same.
+    snap = SessionStore(str(tmp_path / "snap"), snapshot_every=1)
+    snap.apply(first, 0)
+    snap.apply(second, 1)
+    snap.apply(second, 1)
+    assert same(snap.sessions(spark).collect(), once)
 
 
 def test_collection_health_on_a_processing_time_trigger(spark, folder, tmp_path):
