@@ -9,10 +9,12 @@ edges are checkpointed so lineage stays short.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.session import checkpoint_root
+from headway.session import checkpoint_root, fresh_dir
 
 
 def _ordered(edges: DataFrame) -> DataFrame:
@@ -42,40 +44,54 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _ordered(spokes.unionByName(centre))
 
 
-def _same(x: DataFrame, y: DataFrame) -> bool:
-    return x.count() == y.count() and x.exceptAll(y).isEmpty()
+def _signature(e: DataFrame) -> tuple:
+    """Size and order-free hash of an edge list, to see whether a round changed it."""
+    h = F.xxhash64("a", "b")
+    return tuple(e.agg(F.count("*"), F.bit_xor(h), F.sum(F.shiftright(h, 32))).first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every node with the smallest node id of its component, and the component size.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Smallest node id of the component of every node that has an edge: id, component_id.
 
-    ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (undirected). Edge
-    endpoints are nodes too. Ids compare as text.
+    ``edges`` has ``src`` and ``dst`` (undirected) of any one orderable type. Rounds go on
+    until one changes nothing; each round's edges are written to the shared folder, so
+    lineage stays short and a lost executor costs no more than one round.
     """
-    checkpoint_root(nodes.sparkSession)
-    e = _ordered(edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        if _same(nxt, e):
+    spark = edges.sparkSession
+
+    def stored(e: DataFrame) -> DataFrame:
+        path = fresh_dir(spark, "edges")
+        e.write.parquet(path)
+        return spark.read.schema(e.schema).parquet(path)
+
+    e = stored(_ordered(edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())))
+    before = _signature(e)
+    while before[0]:
+        e = stored(_small_star(_large_star(e)))
+        after = _signature(e)
+        if after == before:
             break
-        e = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        before = after
     # Converged: every component is a star around its smallest node.
-    label = e.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("component_id"))
-    all_nodes = (
-        nodes.select("id")
-        .unionByName(e.select(F.col("a").alias("id")))
-        .unionByName(e.select(F.col("b").alias("id")))
-        .where(F.col("id").isNotNull())
-        .distinct()
-    )
+    spokes = e.select(F.col("b").alias("id"), F.col("a").alias("component_id"))
+    centres = e.select(F.col("a").alias("id"), F.col("a").alias("component_id")).distinct()
+    return spokes.unionByName(centres)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node id of its component, and the component size.
+
+    ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (undirected). Edge
+    endpoints are nodes too.
+    """
+    label = component_labels(edges)
+    all_nodes = nodes.select("id").unionByName(label.select("id")).where(F.col("id").isNotNull()).distinct()
     labelled = all_nodes.join(label, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     sizes = labelled.groupBy("component_id").agg(F.count("*").alias("component_size"))
     return labelled.join(sizes, "component_id").select("id", "component_id", "component_size")
 
 
-def earliest_arrivals(calls: DataFrame, origins: DataFrame, horizon_end: int, max_rounds: int = 50) -> DataFrame:
+def earliest_arrivals(calls: DataFrame, origins: DataFrame, horizon_end: int) -> DataFrame:
     """Earliest arrival at every stop by riding trips, in rounds of one more boarding.
 
     ``calls``: trip_id, stop_id, stop_sequence, arr_s, dep_s (valid times only).
@@ -90,7 +106,7 @@ def earliest_arrivals(calls: DataFrame, origins: DataFrame, horizon_end: int, ma
     checkpoint_root(spark)
     calls = calls.where(F.col("arr_s") <= horizon_end).checkpoint()
     best = origins.select("stop_id", F.col("arrival_s").cast("long"), F.lit(0).alias("boardings")).checkpoint()
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         boards = calls.join(best.select("stop_id", F.col("arrival_s").alias("_reach")), "stop_id").where(
             F.col("dep_s") >= F.col("_reach")
         )
