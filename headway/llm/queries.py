@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.llm import language, secret_scan
 from headway.llm.decontaminate import find_leaks
 from headway.llm.line_dedup import drop_repeated_lines
 from headway.llm.packing import pack_documents
 from headway.llm.quality import judge_documents
 from headway.llm.simhash import near_duplicates
 from headway.llm.token_counts import count_tokens
+from headway.llm.token_files import read_token_files, write_token_files
 from headway.llm.tokens import read_tokenizer
 from headway.llm.warc import read_warc, write_warc
 from headway.session import fresh_dir
@@ -70,3 +72,26 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark passage, with the passage and how much of it they hold."""
     return find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")).drop("content")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, by a model that never sees a quarter of the labels."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(docs.where(~held_out))
+    found = language.identify(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: counts and a digest of what patterns find, and all spans."""
+    docs = table(spark, tables_dir, "documents")
+    found = secret_scan.scan(docs, secret_scan.train(docs))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus written to compressed token files in the shared folder, and what they hold of each document."""
+    path = fresh_dir(spark, "token-files")
+    write_token_files(table(spark, tables_dir, "documents"), read_tokenizer("word_bpe_49k.json"), path, end_id=1)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
