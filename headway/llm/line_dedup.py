@@ -1,11 +1,11 @@
 r"""Fuzzy line deduplication by MinHash, in DataFrame functions only.
 
-A line is described by its character shingles: one starts at every word (and every
-ideograph), takes ``SHINGLE_CHARS`` characters and runs on to the end of the word it stops
-in. Starting at words keeps the set small without depending on where the line is cut. The
-line's signature is its smallest shingle hashes; every two neighbours in it form a band, so
-lines alike to 0.8 share a band with a probability over 0.99, and lines that merely share
-common phrases rarely do.
+A line is described by its character shingles: one starts at every word and takes
+``SHINGLE_CHARS`` characters of it and the next three words, or the whole word if that is
+longer. Starting at words keeps the set small without depending on where the line is cut.
+Lines in scripts without spaces have one at every character. The line's signature is its
+smallest shingle hashes; every two neighbours in it form a band, so lines alike to 0.8 share
+a band with a probability over 0.99, and lines that merely share common phrases rarely do.
 
 Lines that share a band are candidates. Pairing all of them would grow with the square of a
 group, so each is first compared with the smallest line of its band, by the exact Jaccard
@@ -18,6 +18,8 @@ Of each component one line stays: the first in the document with the smallest id
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,19 +32,38 @@ SHINGLE_CHARS = 12
 SIGNATURE = 8
 # Up to this many candidate lines or changed documents travel to every task; more are shuffled.
 BROADCAST_ROWS = 200_000
-IDEOGRAPH = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+UNSPACED = 24  # characters per word, on average, beyond which a line has no real words
 
 
 def normal(line: Column) -> Column:
     return F.lower(F.trim(line))
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, though ``use`` has it inside a loop."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def at_words(words: Column) -> Column:
+    def shingle(word: Column, i: Column) -> Column:
+        text = F.concat_ws(" ", word, *[F.get(words, i + n) for n in (1, 2, 3)])
+        return F.xxhash64(F.substring(text, F.lit(1), F.greatest(F.lit(SHINGLE_CHARS), F.length(word))))
+
+    return F.transform(words, shingle)
+
+
+def everywhere(letters: Column) -> Column:
+    places = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(letters) - SHINGLE_CHARS + 1))
+    return F.transform(places, lambda i: F.xxhash64(F.array_join(F.slice(letters, i, SHINGLE_CHARS), "")))
+
+
 def shingles(line: Column) -> Column:
-    """Hashes of a normalised line's shingles; of the whole line if it has no letter or digit."""
-    start = rf"(?:(?<![\p{{L}}\p{{N}}])[\p{{L}}\p{{N}}]|[{IDEOGRAPH}])"
-    found = F.regexp_extract_all(line, F.lit(rf"(?=({start}.{{0,{SHINGLE_CHARS - 1}}}[\p{{L}}\p{{N}}&&[^{IDEOGRAPH}]]*))"), F.lit(1))
-    found = F.when(F.size(found) > 0, found).otherwise(F.array(line))
-    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+    """Hashes of a normalised line's shingles."""
+    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    unspaced = F.length(line) > UNSPACED * (spaces + 1)
+    return F.array_distinct(
+        F.when(unspaced, with_value(F.split(line, ""), everywhere)).otherwise(with_value(F.split(line, " "), at_words))
+    )
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
@@ -82,7 +103,7 @@ def line_components(lines: DataFrame, similarity: float) -> DataFrame:
     )
     banded = lines.select("id", signature.alias("m")).select("id", F.explode(band).alias("band"))
     # Lines that stand in many documents are one id here.
-    held = banded.groupBy("band", "id").agg(F.lit(1).alias("one")).select("band", "id")
+    held = _stored(banded.distinct())
     firsts = held.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     members = _stored(held.join(firsts.select("band", "first"), "band"))
 
@@ -126,8 +147,11 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lost = _stored(repeated_lines(docs, similarity)).select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"), F.col("dropped").alias("_dropped"))
     small = broadcast_if_small(lost, BROADCAST_ROWS)
     joined = docs.join(small, F.col("doc_id").eqNullSafe(F.col("_id")) & (content_key() == F.col("_content")), "left")
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+
+    def left(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(with_value(F.split("text", "\n"), left))
     result = joined.withColumn("text", text)
     return (result.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else result).select(*docs.columns)

@@ -1,7 +1,6 @@
 """Like lines against a brute-force comparison of all pairs."""
 
 import random
-import re
 
 from conftest import data_dir
 from headway.llm import queries
@@ -9,14 +8,19 @@ from headway.llm.line_dedup import drop_repeated_lines
 from odd import odd_docs
 from test_simhash import linked
 
-SHINGLE = re.compile(r"(?=((?<![^\W_])[^\W_].{0,11}[^\W_]*))")
+
+def plain_shingles(line):
+    words = line.split(" ")
+    if len(line) > 24 * len(words):
+        return {line[i : i + 12] for i in range(max(1, len(line) - 11))}
+    return {" ".join(words[i : i + 4])[: max(12, len(w))] for i, w in enumerate(words)}
 
 
 def plain(rows):
     """Texts after removal, comparing every two lines."""
     places = [(i, p, x.strip(" ").lower()) for i, text in rows for p, x in enumerate((text or "").split("\n")) if x.strip(" ")]
     lines = sorted({x for _, _, x in places})
-    sets = [set(SHINGLE.findall(x)) or {x} for x in lines]
+    sets = [plain_shingles(x) for x in lines]
     like = [(a, b) for a in range(len(lines)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     component = dict(zip(lines, linked(like, len(lines))))
     keep = {}
