@@ -24,9 +24,9 @@ def truncate_2(c) -> Column:
 
 
 def int_or_null(text) -> Column:
-    """Integer value of a text that is an integer, optionally signed and padded; else NULL."""
+    """Integer value of a text that is an integer, optionally signed and padded; else NULL, as for one beyond 64 bits."""
     t = F.trim(as_col(text))
-    return F.when(t.rlike(r"^[+-]?\d{1,18}$"), t.try_cast("long"))
+    return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("long"))
 
 
 def version_number(c) -> Column:

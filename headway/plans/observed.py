@@ -472,7 +472,8 @@ def adherence(
 
     The service day is the observation day or the day before, whichever gives the
     smaller absolute delay (ties keep the observation day), so trips after midnight
-    compare with the previous service day's ``25:10:00``. ``with_route`` adds the
+    compare with the previous service day's ``25:10:00``. A call that the timetable repeats
+    is due at its earliest time. ``with_route`` adds the
     trimmed route id of the arrival's report as ``route_id``.
     """
     from headway.functions import gtfs_time_seconds
@@ -480,7 +481,7 @@ def adherence(
     v = key.select(F.max("feed_version")).scalar()
     sched = stop_times.where(F.col("feed_version") == v).select(
         normalize_id("trip_id").alias("trip_trip_id"), "stop_sequence", gtfs_time_seconds("arrival_time").alias("_arr")
-    ).where(F.col("_arr").isNotNull())
+    ).where(F.col("_arr").isNotNull()).groupBy("trip_trip_id", "stop_sequence").agg(F.min("_arr").alias("_arr"))
     arr = first_arrivals(silver)
     j = arr.join(broadcast_if_small(sched), ["trip_trip_id", "stop_sequence"], "inner")
     obs_s = F.unix_seconds("ts")

@@ -90,11 +90,13 @@ def stop_legs(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
         gtfs_time_seconds("arrival_time").alias("arr_s"),
         gtfs_time_seconds("departure_time").alias("dep_s"),
     )
-    s = stops.select(
-        "feed_version", strip_leading_zeros("stop_id").alias("stop_id"), "stop_lat", "stop_lon"
-    )
+    # One stop per id without zeros: the one so written if there is one, else the smallest.
+    bare = strip_leading_zeros("stop_id")
+    choice = F.min(F.struct((F.col("stop_id") != bare).alias("padded"), "stop_id", "stop_lat", "stop_lon"))
+    s = stops.groupBy("feed_version", bare.alias("bare")).agg(choice.alias("s"))
+    s = s.select("feed_version", F.col("bare").alias("stop_id"), "s.stop_lat", "s.stop_lon")
     located = calls.join(broadcast_if_small(s), ["feed_version", "stop_id"], "left")
-    # Calls sharing a sequence number (or one call matching several stops) are ordered
+    # Calls sharing a sequence number are ordered
     # by stop, times and coordinates, so the order is fixed.
     w = Window.partitionBy("feed_version", "trip_id").orderBy(
         "stop_sequence", "stop_id", "arr_s", "dep_s", "stop_lat", "stop_lon"

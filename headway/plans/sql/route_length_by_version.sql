@@ -11,7 +11,13 @@ WITH c AS (
            + CAST(regexp_extract(trim(departure_time), ':(\d\d)$', 1) AS BIGINT) END AS dep_s
   FROM stop_times
 ),
-s AS (SELECT feed_version, regexp_replace(stop_id, '^0+', '') AS stop_id, stop_lat, stop_lon FROM stops),
+s AS (
+  SELECT feed_version, stop_id, stop_lat, stop_lon FROM (
+    SELECT feed_version, regexp_replace(stop_id, '^0+', '') AS stop_id, stop_lat, stop_lon, row_number() OVER (
+      PARTITION BY feed_version, regexp_replace(stop_id, '^0+', '')
+      ORDER BY stop_id <> regexp_replace(stop_id, '^0+', ''), stop_id, stop_lat NULLS FIRST, stop_lon NULLS FIRST) AS n
+    FROM stops) WHERE n = 1
+),
 j AS (SELECT c.*, s.stop_lat, s.stop_lon FROM c LEFT JOIN s ON c.stop_id = s.stop_id AND c.feed_version = s.feed_version),
 n AS (
   SELECT *, lead(stop_lat) OVER w AS nlat, lead(stop_lon) OVER w AS nlon, lead(arr_s) OVER w AS narr,

@@ -9,7 +9,7 @@ v AS (
   SELECT arg_max(feed_version, TRY_CAST(feed_version AS BIGINT)) AS feed_version
   FROM (SELECT feed_version FROM trips UNION ALL SELECT feed_version FROM stops UNION ALL SELECT feed_version FROM stop_times)
 ),
-c AS (
+c0 AS (
   SELECT regexp_replace(regexp_replace(regexp_replace(trip_id, '^\s+|\s+$', '', 'g'), '\.0$', ''), '^0+(\d+)$', '\1') AS trip_n,
          stop_sequence,
          CASE WHEN regexp_full_match(trim(arrival_time), '(\d+):([0-5]\d):([0-5]\d)') THEN
@@ -18,6 +18,7 @@ c AS (
            + CAST(regexp_extract(trim(arrival_time), ':(\d\d)$', 1) AS BIGINT) END AS arr_s
   FROM stop_times WHERE feed_version = (SELECT feed_version FROM v)
 ),
+c AS (SELECT trip_n, stop_sequence, min(arr_s) AS arr_s FROM c0 GROUP BY trip_n, stop_sequence),
 j AS (
   SELECT o.*, CAST(floor(epoch(o.observed_ts)) AS BIGINT) AS obs_s,
          CAST(epoch(timezone('America/Toronto', o.obs_date + INTERVAL 12 HOUR)) AS BIGINT) - 43200 + c.arr_s AS s0,

@@ -12,7 +12,13 @@ c AS (
            + CAST(regexp_extract(trim(departure_time), ':(\d\d)$', 1) AS BIGINT) END AS dep_s
   FROM stop_times WHERE feed_version = (SELECT feed_version FROM v)
 ),
-s AS (SELECT regexp_replace(stop_id, '^0+', '') AS stop_id, stop_lat, stop_lon FROM stops WHERE feed_version = (SELECT feed_version FROM v)),
+s AS (
+  SELECT stop_id, stop_lat, stop_lon FROM (
+    SELECT regexp_replace(stop_id, '^0+', '') AS stop_id, stop_lat, stop_lon, row_number() OVER (
+      PARTITION BY regexp_replace(stop_id, '^0+', '')
+      ORDER BY stop_id <> regexp_replace(stop_id, '^0+', ''), stop_id, stop_lat NULLS FIRST, stop_lon NULLS FIRST) AS n
+    FROM stops WHERE feed_version = (SELECT feed_version FROM v)) WHERE n = 1
+),
 j AS (SELECT c.*, s.stop_lat, s.stop_lon FROM c LEFT JOIN s ON c.stop_id = s.stop_id),
 n AS (
   SELECT *, lead(stop_lat) OVER w AS nlat, lead(stop_lon) OVER w AS nlon, lead(arr_s) OVER w AS narr,

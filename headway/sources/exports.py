@@ -18,8 +18,8 @@ from headway.schemas import BRONZE
 
 
 # Spark's CSV writer trims white space around text by default; ids such as " 19939\t"
-# must come back as written, so exports keep it.
-CSV_VERBATIM = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# must come back as written, so exports keep it. Quotes inside quoted text are doubled, as in GTFS.
+CSV_VERBATIM = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
 def write_bronze_export(df: DataFrame, path: str) -> None:

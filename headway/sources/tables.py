@@ -11,6 +11,7 @@ is rebalanced to one partition per core; a table of many files is left as it is.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.schemas import TABLES
@@ -29,6 +30,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(df) if name in FACT_TABLES else df
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None while nothing has been written there.
+
+    Only a missing or empty folder counts as nothing; any other fault stops the job, since
+    taking an unreadable store for an empty one would store its rows again.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Rebalance a scan that would use fewer tasks than the cluster has cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -22,7 +22,8 @@ from headway import config
 from headway.functions import extract_row_count, is_poll_row
 from headway.schemas import OPS_LOGS
 from headway.streaming.positions import launch, read_stream
-from headway.streaming.upsert import read_or_none, store_unseen, write_batch
+from headway.sources.tables import read_stored
+from headway.streaming.upsert import store_unseen, write_batch
 
 LOG_COLUMNS = ("time_stamp", "reporter", "warning_level", "info")
 
@@ -69,7 +70,7 @@ class HealthStore:
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """Current counts per bucket: the sum of every batch's delta."""
-        deltas = read_or_none(spark, self.delta_dir)
+        deltas = read_stored(spark, self.delta_dir)
         if deltas is None:
             return None
         return deltas.groupBy("bucket_start").agg(
