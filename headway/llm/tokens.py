@@ -66,16 +66,28 @@ class _NotAlone(Exception):
 
 
 class _Words(dict):
-    """Packed ids by word, filled on demand."""
+    """Packed ids by word, filled on demand.
 
-    def __init__(self, encode, prefix: str):
+    A comma or full stop after letters, and a single line break between words, are always
+    tokens apart in the splits that :func:`word_prefix` allows, so such words are put
+    together from parts that are known more often. ``bare`` has words with no space before.
+    """
+
+    def __init__(self, encode, prefix: str, bare: _Words | None = None):
         super().__init__()
         self.encode, self.prefix = encode, prefix
+        self.bare = self if bare is None else bare
 
     def __missing__(self, word: str) -> bytes:
         if self.prefix and (not word or word[0].isspace()):
             raise _NotAlone
-        ids = self.encode(self.prefix + word)
+        before, line, after = word.partition("\n")
+        if word[-1:] in (",", ".") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self.bare[word[-1]]
+        elif before and after and not before[-1].isspace() and not after[0].isspace():
+            ids = self[before] + self.bare[line] + self.bare[after]
+        else:
+            ids = self.encode(self.prefix + word)
         if len(self) >= CACHED_WORDS:
             self.clear()
         if len(word) < 64:
@@ -101,7 +113,7 @@ class Encoder:
             tokenizer.no_padding()
             self._ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
             prefix = word_prefix(json.loads(file.data))
-        self._words = None if prefix is None else _Words(self._whole, prefix)
+        self._words = None if prefix is None else _Words(self._whole, prefix, _Words(self._whole, ""))
 
     def _whole(self, text: str) -> bytes:
         ids = self._ids(text)
@@ -111,7 +123,7 @@ class Encoder:
         if self._words is not None:
             first, *words = text.split(" ")
             try:
-                return self._whole(first) + b"".join(map(self._words.__getitem__, words))
+                return self._words.bare[first] + b"".join(map(self._words.__getitem__, words))
             except _NotAlone:
                 pass
         return self._whole(text)

@@ -35,7 +35,7 @@ def test_cached_encoding_is_the_librarys(name):
     assert e._words is not None
 
     @settings(max_examples=400, deadline=None)
-    @given(st.lists(st.sampled_from([" ", "  ", "\n", "\t", "a", "The", "'s", "é", "é", "́", "Σ", "12", "!?", "<|endoftext|>", " ", "\x1c", "漢"]), max_size=12).map("".join))
+    @given(st.lists(st.sampled_from([" ", "  ", "\n", "\t", "a", "The", "'s", "é", "é", "́", "Σ", "12", "!?", ",", ".", "Ab", "<|endoftext|>", " ", "\x1c", "漢"]), max_size=12).map("".join))
     def check(text):
         assert np.frombuffer(e.encode(text), "<u4").tolist() == t.encode(text, add_special_tokens=False).ids
 
