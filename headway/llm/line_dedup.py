@@ -8,10 +8,11 @@ smallest shingle hashes; every two neighbours in it form a band, so lines alike
 a band with a probability over 0.99, and lines that merely share common phrases rarely do.
 
 Lines that share a band are candidates. Pairing all of them would grow with the square of a
-group, so each is first compared with the smallest line of its band, by the exact Jaccard
-similarity of the shingle sets. Union-find over these links leaves few lines outside the
-component of their band's first line; only those are compared with the others in the band.
-No candidate pair that could connect two components is left out.
+group, so each is first compared with a few leaders of its band, by the exact Jaccard
+similarity of the shingle sets. Union-find over these links joins most of a group of copies;
+after it, only lines of different components are compared. Small sketches of the shingle sets
+rule out pairs that cannot be alike before they leave the join, which spares lines that have
+half of their words in common. No candidate pair that could connect two components is left out.
 
 Of each component one line stays: the first in the document with the smallest id.
 """
@@ -19,6 +20,8 @@ Of each component one line stays: the first in the document with the smallest id
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,8 @@ from headway.session import fresh_dir
 
 SHINGLE_CHARS = 12
 SIGNATURE = 8
+SKETCH_WORDS = 8  # of 64 bits; a power of two
+LEADERS = 4  # lines of each band that all others in it are compared with
 # Up to this many candidate lines or changed documents travel to every task; more are shuffled.
 BROADCAST_ROWS = 200_000
 UNSPACED = 24  # characters per word, on average, beyond which a line has no real words
@@ -73,16 +78,28 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     return exploded.withColumn("id", F.xxhash64("line"))
 
 
-def verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def may_be_alike(a: str, b: str, similarity: float) -> Column:
+    """False only where the sketches ``a`` and ``b`` prove that two lines are less alike than ``similarity``."""
+    total = F.col(f"{a}.n") + F.col(f"{b}.n")
+    differ = reduce(add, [F.bit_count(F.col(f"{a}.p{w}").bitwiseXOR(F.col(f"{b}.p{w}"))) for w in range(SKETCH_WORDS)])
+    differ = F.greatest(differ, F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")))
+    return differ * (1 + similarity) <= total * (1 - similarity) + 1e-6
+
+
+def sketches(sets: DataFrame) -> DataFrame:
+    """id and sketch: the number of shingles, and the parity of how many fall on each of 512 bits.
+
+    Bits that differ between two sketches are never more than the shingles that differ.
+    """
+    bit = F.expr("shiftleft(1L, cast(shiftright(x, 8) & 63 as int))")
+    words = [F.bit_xor(F.when(F.col("x").bitwiseAND(SKETCH_WORDS - 1) == w, bit).otherwise(F.lit(0).cast("long"))).alias(f"p{w}") for w in range(SKETCH_WORDS)]
+    counted = sets.select("id", F.explode("s").alias("x")).groupBy("id").agg(F.count("*").alias("n"), *words)
+    return counted.select("id", F.struct("n", *[f"p{w}" for w in range(SKETCH_WORDS)]).alias("sketch"))
+
+
+def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (src, dst) of line ids whose shingle sets are alike enough, stored."""
-    spark = pairs.sparkSession
-    pairs = _stored(pairs.distinct())
-    wanted = pairs.select(F.col("src").alias("id")).unionByName(pairs.select(F.col("dst").alias("id"))).distinct()
-    sets = lines.select("id", "line").join(broadcast_if_small(wanted, BROADCAST_ROWS), "id", "left_semi").dropDuplicates(["id"])
-    path = fresh_dir(spark, "line-shingles")
-    sets.select("id", shingles(F.col("line")).alias("s")).write.parquet(path)
-    sets = spark.read.parquet(path)
-    both = pairs.join(sets.select(F.col("id").alias("src"), F.col("s").alias("a")), "src").join(
+    both = _stored(pairs.distinct()).join(sets.select(F.col("id").alias("src"), F.col("s").alias("a")), "src").join(
         sets.select(F.col("id").alias("dst"), F.col("s").alias("b")), "dst"
     )
     common = F.size(F.array_intersect("a", "b"))
@@ -104,19 +121,24 @@ def line_components(lines: DataFrame, similarity: float) -> DataFrame:
     banded = lines.select("id", signature.alias("m")).select("id", F.explode(band).alias("band"))
     # Lines that stand in many documents are one id here.
     held = _stored(banded.distinct())
-    firsts = held.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = _stored(held.join(firsts.select("band", "first"), "band"))
-
-    near_first = verified(members.where("id != first").select(F.col("first").alias("src"), F.col("id").alias("dst")), lines, similarity)
-    label = component_labels(near_first)
-    own, lead = label.select("id", F.col("component_id").alias("c")), label.select(F.col("id").alias("first"), F.col("component_id").alias("lead"))
-    labelled = members.join(own, "id", "left").join(lead, "first", "left").select(
-        "band", "id", F.coalesce("c", "id").alias("c"), F.coalesce("lead", "first").alias("lead"), "first"
-    )
-    labelled = _stored(labelled)
-    apart = labelled.where("c != lead").select("band", F.col("id").alias("src"), F.col("c").alias("d"))
-    rest = apart.join(labelled.where("id != first"), "band").where("c != d").select(F.least("src", "id").alias("src"), F.greatest("src", "id").alias("dst"))
-    return component_labels(near_first.unionByName(verified(rest, lines, similarity)))
+    shared = held.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    held = _stored(held.join(shared, "band"))
+    wanted = broadcast_if_small(held.select("id").distinct(), BROADCAST_ROWS)
+    sets = lines.select("id", "line").join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    sets = _stored(sets.select("id", shingles(F.col("line")).alias("s")))
+    members = _stored(held.join(sketches(sets), "id"))
+
+    orders = [F.min(F.struct(F.xxhash64("id", F.lit(n)), F.col("id").alias("lead"), F.col("sketch").alias("lead_sketch"))) for n in range(LEADERS)]
+    leaders = members.groupBy("band").agg(F.array_distinct(F.array(*orders)).alias("leaders")).select("band", F.inline("leaders")).select("band", "lead", "lead_sketch")
+    near = members.join(leaders, "band").where(F.col("id") != F.col("lead")).where(may_be_alike("sketch", "lead_sketch", similarity))
+    label = component_labels(verified(near.select(F.least("id", "lead").alias("src"), F.greatest("id", "lead").alias("dst")), sets, similarity))
+
+    labelled = _stored(members.join(label, "id", "left").withColumn("c", F.coalesce("component_id", "id")).drop("component_id"))
+    largest = labelled.groupBy("band", "c").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "c"))["c"].alias("largest"))
+    apart = labelled.join(largest, "band").where("c != largest").select("band", F.col("id").alias("other"), F.col("c").alias("d"), F.col("sketch").alias("other_sketch"))
+    rest = labelled.join(apart, "band").where("c != d").where(may_be_alike("sketch", "other_sketch", similarity))
+    rest = verified(rest.select(F.least("id", "other").alias("src"), F.greatest("id", "other").alias("dst")), sets, similarity)
+    return component_labels(rest.unionByName(label.select(F.col("id").alias("src"), F.col("component_id").alias("dst"))))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
