@@ -9,8 +9,9 @@ a band with a probability over 0.99, and lines that merely share common phrases
 
 Lines that share a band are candidates. Pairing all of them would grow with the square of a
 group, so each is first compared with a few leaders of its band, by the exact Jaccard
-similarity of the shingle sets. Union-find over these links joins most of a group of copies;
-after it, only lines of different components are compared. Small sketches of the shingle sets
+similarity of the shingle sets. Union-find over these links joins most of a group of copies.
+Lines still outside the largest component of their band meet a few other leaders, and only
+what is apart after that is compared with all lines of other components. Small sketches of the shingle sets
 rule out pairs that cannot be alike before they leave the join, which spares lines that have
 half of their words in common. No candidate pair that could connect two components is left out.
 
@@ -35,6 +36,7 @@ SHINGLE_CHARS = 12
 SIGNATURE = 8
 SKETCH_WORDS = 8  # of 64 bits; a power of two
 LEADERS = 4  # lines of each band that all others in it are compared with
+MORE_LEADERS = 16  # further ones, for the few lines that are still apart
 # Up to this many candidate lines or changed documents travel to every task; more are shuffled.
 BROADCAST_ROWS = 200_000
 UNSPACED = 24  # characters per word, on average, beyond which a line has no real words
@@ -51,7 +53,7 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def at_words(words: Column) -> Column:
     def shingle(word: Column, i: Column) -> Column:
-        text = F.concat_ws(" ", word, *[F.get(words, i + n) for n in (1, 2, 3)])
+        text = F.array_join(F.slice(words, i + 1, F.lit(4)), " ")
         return F.xxhash64(F.substring(text, F.lit(1), F.greatest(F.lit(SHINGLE_CHARS), F.length(word))))
 
     return F.transform(words, shingle)
@@ -128,17 +130,32 @@ def line_components(lines: DataFrame, similarity: float) -> DataFrame:
     sets = _stored(sets.select("id", shingles(F.col("line")).alias("s")))
     members = _stored(held.join(sketches(sets), "id"))
 
-    orders = [F.min(F.struct(F.xxhash64("id", F.lit(n)), F.col("id").alias("lead"), F.col("sketch").alias("lead_sketch"))) for n in range(LEADERS)]
-    leaders = members.groupBy("band").agg(F.array_distinct(F.array(*orders)).alias("leaders")).select("band", F.inline("leaders")).select("band", "lead", "lead_sketch")
-    near = members.join(leaders, "band").where(F.col("id") != F.col("lead")).where(may_be_alike("sketch", "lead_sketch", similarity))
-    label = component_labels(verified(near.select(F.least("id", "lead").alias("src"), F.greatest("id", "lead").alias("dst")), sets, similarity))
-
-    labelled = _stored(members.join(label, "id", "left").withColumn("c", F.coalesce("component_id", "id")).drop("component_id"))
-    largest = labelled.groupBy("band", "c").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "c"))["c"].alias("largest"))
-    apart = labelled.join(largest, "band").where("c != largest").select("band", F.col("id").alias("other"), F.col("c").alias("d"), F.col("sketch").alias("other_sketch"))
-    rest = labelled.join(apart, "band").where("c != d").where(may_be_alike("sketch", "other_sketch", similarity))
-    rest = verified(rest.select(F.least("id", "other").alias("src"), F.greatest("id", "other").alias("dst")), sets, similarity)
-    return component_labels(rest.unionByName(label.select(F.col("id").alias("src"), F.col("component_id").alias("dst"))))
+    def leaders(lines: DataFrame, salts: range) -> DataFrame:
+        """A line of each band for every salt, as its hashes have it."""
+        orders = [F.min(F.struct(F.xxhash64("id", F.lit(salt)), "id", "sketch", "c")) for salt in salts]
+        return lines.groupBy("band").agg(F.array_distinct(F.array(*orders)).alias("of")).select("band", F.inline("of"))
+
+    def linked(lines: DataFrame, others: DataFrame) -> DataFrame:
+        """Links between lines of one band and different components."""
+        others = others.select("band", F.col("id").alias("other"), F.col("sketch").alias("other_sketch"), F.col("c").alias("d"))
+        pairs = lines.join(others, "band").where("c != d").where(may_be_alike("sketch", "other_sketch", similarity))
+        return verified(pairs.select(F.least("id", "other").alias("src"), F.greatest("id", "other").alias("dst")), sets, similarity)
+
+    def by_component(label: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The lines of bands with several components, and those outside the largest one."""
+        lines = members.join(label, "id", "left").withColumn("c", F.coalesce("component_id", "id")).drop("component_id")
+        sizes = lines.groupBy("band", "c").agg(F.count("*").alias("n")).groupBy("band")
+        mixed = sizes.agg(F.max(F.struct("n", "c"))["c"].alias("largest"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
+        lines = _stored(lines.join(mixed, "band"))
+        return lines, lines.where("c != largest")
+
+    alone = members.withColumn("c", F.col("id"))
+    label = component_labels(linked(alone, leaders(alone, range(LEADERS))))
+    for last in (False, True):
+        labelled, apart = by_component(label)
+        links = linked(apart, labelled if last else leaders(labelled, range(LEADERS, LEADERS + MORE_LEADERS)))
+        label = component_labels(links.unionByName(label.select(F.col("id").alias("src"), F.col("component_id").alias("dst"))))
+    return label
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
