@@ -8,6 +8,9 @@ the text around, over words that are not common everywhere, must cover most of t
 A looser match (a paraphrase) also counts if it gives away the answer, the passage's last
 sentence, in full.
 
+A passage copied all over the corpus makes its own words common. Passages with few other words
+are therefore searched and checked by all their words.
+
 The benchmark is taken in blocks of bounded size, and each block is searched in all
 documents; the documents are never shuffled. Their words are looked up once per block and
 stored as numbers, from which word weights and candidates are computed.
@@ -31,6 +34,7 @@ from headway.session import fresh_dir
 BLOCK_PASSAGES = 256
 STEP = 32  # words; a stretch is two steps long and starts at every step
 PIECE = 48  # words of a passage that are searched as one
+LEAST_STEPS = 1000  # in fewer steps of text, a word's share is taken of this many
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 TO_SPACE = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
 MATCHES = "doc_id long, content long, item_id long, common double, answer boolean"
@@ -38,7 +42,8 @@ MATCHES = "doc_id long, content long, item_id long, common double, answer boolea
 
 @dataclass(frozen=True)
 class Matching:
-    """Limits of a match. Words in over ``max_share`` of all steps of text say nothing.
+    """Limits of a match. Words in over ``max_share`` of all steps of text say nothing, unless
+    a passage could be copied without any other word.
 
     min_cosine and min_overlap (of the passage's weight) make a candidate; ``exact`` is the
     share of the passage's words found in order that proves a copy, ``paraphrase`` the share
@@ -101,7 +106,7 @@ def steps(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def step_shares(numbered: DataFrame, size: int) -> np.ndarray:
-    """For each word of the vocabulary, the share of all steps of text that hold it."""
+    """For each word of the vocabulary, the share of all steps of text that hold it; one that none holds counts as held once."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = np.zeros(size, np.int64), 0
@@ -113,7 +118,7 @@ def step_shares(numbered: DataFrame, size: int) -> np.ndarray:
         yield pa.record_batch([pa.array(np.append(np.flatnonzero(held), -1)), pa.array(np.append(held[held > 0], total))], ["word", "n"])
 
     found = {r.word: r.n for r in numbered.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    return np.array([found.get(i, 0) for i in range(size)]) / max(1, found.get(-1, 0))
+    return np.array([found.get(i, 1) for i in range(size)]) / max(LEAST_STEPS, found.get(-1, 0))
 
 
 def latent_space(a: np.ndarray, rank: int, rounds: int = 2, seed: int = 0) -> np.ndarray:
@@ -125,52 +130,73 @@ def latent_space(a: np.ndarray, rank: int, rounds: int = 2, seed: int = 0) -> np
     return sketch @ rotation[strength > 1e-6 * strength.max(initial=0)].T
 
 
+@dataclass(frozen=True)
+class View:
+    """Passages as some of their words show them: which words count, and the latent space of these."""
+
+    counts: np.ndarray  # by word; the last entry is for -1, other words
+    project: np.ndarray
+    passages: np.ndarray  # a row per piece
+    owner: np.ndarray  # the passage of each piece
+
+
+def view(items: list[tuple[int, list[int], list[int]]], chosen: np.ndarray, weight: np.ndarray) -> View:
+    """The chosen passages by the words that have a weight."""
+    pieces = [(i, items[i][1][k : k + PIECE]) for i in chosen for k in range(0, max(1, len(items[i][1]) - PIECE // 2), PIECE)]
+    held = np.unique([x for i in chosen for x in items[i][1] + items[i][2]])
+    counts = np.append(np.isin(np.arange(len(weight)), held) & (weight > 0), False)
+    a = np.array([np.bincount(p, minlength=len(weight)) * weight for _, p in pieces])
+    space = latent_space(a, len(a))
+    project = np.vstack([weight[:, None] * space, np.zeros(space.shape[1])])
+    return View(counts, project.astype(np.float32), (a @ space).astype(np.float32), np.array([i for i, _ in pieces]))
+
+
+def views(items: list[tuple[int, list[int], list[int]]], share: np.ndarray, rules: Matching) -> list[View]:
+    """Passages by their telling words, and by all words those that a copy could match without a telling one."""
+    telling = share <= rules.max_share
+    n, length = np.array([(telling[words].sum(), len(words)) for _, words, _ in items]).T
+    by_all = (n < 5) | (n <= (1 - rules.paraphrase) * length)
+    # By all words, rare ones weigh little more than others: they may be what the copies changed.
+    weights = np.where(telling, -np.log(share), 0), 1 - np.log(np.maximum(share, 10 * rules.max_share))
+    return [view(items, np.flatnonzero(chosen), weight) for chosen, weight in zip((n >= 5, by_all), weights) if chosen.any()]
+
+
 def search(numbered: DataFrame, items: list[tuple[int, list[int], list[int]]], share: np.ndarray, rules: Matching) -> DataFrame:
     """Matches of a block of passages (id, words, words of the answer) in all documents."""
-    telling = np.append(share <= rules.max_share, False)  # the last entry is for -1, other words
-    weight = np.where(telling, -np.log(np.append(share, 1) + 1e-9), 0)
-    pieces = [(i, item[1][k : k + PIECE]) for i, item in enumerate(items) for k in range(0, max(1, len(item[1]) - PIECE // 2), PIECE)]
-    a = np.array([np.bincount(p, minlength=len(share)) * weight[:-1] for _, p in pieces])
-    if not a.any():
-        return numbered.sparkSession.createDataFrame([], MATCHES)
-    space = latent_space(a, len(a))
-    passages = (a @ space).astype(np.float32)
-    norms = np.maximum(np.linalg.norm(passages, axis=1), 1e-9)
-    project = (weight[:, None] * np.vstack([space, np.zeros(space.shape[1])])).astype(np.float32)
-    owner = np.array([i for i, _ in pieces])
-
-    def telling_words(numbers: Iterable[int]) -> list[int]:
-        return [x for x in numbers if telling[x]]
-
-    def judge(text: np.ndarray, item: tuple[int, list[int], list[int]]) -> tuple[float, bool]:
-        around = telling_words(text.tolist())
-        passage, answer = telling_words(item[1]), telling_words(item[2])
-        if len(passage) < 5:  # hardly a telling word: all words must agree
-            passage, answer, around = item[1], item[2], text.tolist()
+    seen = views(items, share, rules)
+
+    def judge(text: np.ndarray, item: tuple[int, list[int], list[int]], counts: np.ndarray) -> tuple[float, bool]:
+        around = text[counts[text]].tolist()
+        passage, answer = ([x for x in words if counts[x]] for words in item[1:])
         return common_length(passage, around) / len(passage), bool(answer) and common_length(answer, around) == len(answer)
 
+    def near_passages(v: View, number: np.ndarray, step: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where a stretch begins that comes near a passage, and which."""
+        at = np.flatnonzero(v.counts[number])
+        if not len(at):
+            return
+        first = np.flatnonzero(np.diff(step[at], prepend=-1))
+        part = np.add.reduceat(v.project[number[at]], first, axis=0)
+        follows = np.flatnonzero(np.diff(step[at][first]) == 1)
+        stretch = part.copy()
+        stretch[follows] += part[follows + 1]
+        near = stretch @ v.passages.T
+        norms = np.maximum(np.linalg.norm(v.passages, axis=1), 1e-9)
+        length = np.maximum(np.linalg.norm(stretch, axis=1), 1e-9)
+        close = (near >= rules.min_overlap * norms**2) & (near >= rules.min_cosine * norms * length[:, None])
+        for row, piece in zip(*np.nonzero(close)):
+            yield at[first[row]], v.owner[piece]
+
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "numbers", 1 << 20):
             number, step, begins = steps(batch)
-            at = np.flatnonzero(telling[number])
-            if not len(at):
-                continue
-            first = np.flatnonzero(np.diff(step[at], prepend=-1))
-            part = np.add.reduceat(project[number[at]], first, axis=0)
-            of = step[at][first]
-            follows = np.flatnonzero(np.diff(of) == 1)
-            stretch = part.copy()
-            stretch[follows] += part[follows + 1]
-            near = stretch @ passages.T
-            length = np.maximum(np.linalg.norm(stretch, axis=1), 1e-9)
-            close = (near >= rules.min_overlap * norms**2) & (near >= rules.min_cosine * norms * length[:, None])
             best: dict[tuple[int, int], tuple[float, bool]] = {}
-            for row, piece in zip(*np.nonzero(close)):
-                place, item = at[first[row]], items[owner[piece]]
-                doc = int(np.searchsorted(begins, place, "right")) - 1
-                reach = STEP + len(item[1])
-                text = number[max(begins[doc], place - reach) : min(begins[doc + 1], place + STEP + reach)]
-                best[doc, owner[piece]] = max(best.get((doc, owner[piece]), (0.0, False)), judge(text, item))
+            for v in seen:
+                for place, i in near_passages(v, number, step):
+                    doc = int(np.searchsorted(begins, place, "right")) - 1
+                    reach = STEP + len(items[i][1])
+                    text = number[max(begins[doc], place - reach) : min(begins[doc + 1], place + STEP + reach)]
+                    best[doc, i] = max(best.get((doc, i), (0.0, False)), judge(text, items[i], v.counts))
             hits = [(doc, items[i][0], common, answer) for (doc, i), (common, answer) in best.items() if common >= (rules.paraphrase if answer else rules.exact)]
             if hits:
                 docs, ids, common, answer = zip(*hits)

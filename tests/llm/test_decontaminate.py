@@ -49,3 +49,25 @@ def test_paraphrases_odd_rows_and_blocks(spark, monkeypatch):
     assert drop_contaminated(documents, benchmark).count() == documents.count() - 2
     assert find_leaks(documents, benchmark.limit(0)).count() == 0
     assert find_leaks(documents.limit(0), benchmark).count() == 0
+
+
+def test_passages_copied_all_over_the_corpus(spark):
+    # Made-up texts: a third of the documents hold one passage, half of these with the same words changed.
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghij", k=7))
+    common = ["the", "of", "and", "to"]
+    prose = lambda n: " ".join(rng.choice(common) if rng.random() < 0.4 else word() for _ in range(n))
+    items = [(i, f"{prose(30)}? {prose(6)}") for i in range(5)]
+    changed = items[0][1].split()
+    for k in range(2, 28, 4):
+        changed[k] = word()
+    held = {0: items[0][1], 3: " ".join(changed)}
+    docs = [(i, f"{prose(rng.randrange(60))} {held.get(i % 6, '')} {prose(60)}") for i in range(600)]
+    docs[1] = (1, f"{prose(40)} {items[2][1]}")
+    want = {(i, 0) for i in range(0, 600, 3)} | {(1, 2)}
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for n in (600, 10, 1):  # few and short documents too
+        found = find_leaks(spark.createDataFrame(docs[:n], "doc_id long, text string"), benchmark).collect()
+        assert sorted((r.doc_id, r.item_id) for r in found) == sorted(x for x in want if x[0] < n)
+    only_changed = spark.createDataFrame([d for d in docs if d[0] % 6 == 3], "doc_id long, text string")
+    assert find_leaks(only_changed, benchmark).count() == 100
