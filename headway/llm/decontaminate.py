@@ -196,8 +196,10 @@ def search(numbered: DataFrame, items: list[tuple[int, list[int], list[int]]], s
                     doc = int(np.searchsorted(begins, place, "right")) - 1
                     reach = STEP + len(items[i][1])
                     text = number[max(begins[doc], place - reach) : min(begins[doc + 1], place + STEP + reach)]
-                    best[doc, i] = max(best.get((doc, i), (0.0, False)), judge(text, items[i], v.counts))
-            hits = [(doc, items[i][0], common, answer) for (doc, i), (common, answer) in best.items() if common >= (rules.paraphrase if answer else rules.exact)]
+                    common, answer = judge(text, items[i], v.counts)
+                    if common >= (rules.paraphrase if answer else rules.exact):
+                        best[doc, i] = max(best.get((doc, i), (0.0, False)), (common, answer))
+            hits = [(doc, items[i][0], common, answer) for (doc, i), (common, answer) in best.items()]
             if hits:
                 docs, ids, common, answer = zip(*hits)
                 keys = [batch.column(c).take(pa.array(docs, pa.int64())) for c in ("doc_id", "content")]

@@ -71,3 +71,14 @@ def test_passages_copied_all_over_the_corpus(spark):
         assert sorted((r.doc_id, r.item_id) for r in found) == sorted(x for x in want if x[0] < n)
     only_changed = spark.createDataFrame([d for d in docs if d[0] % 6 == 3], "doc_id long, text string")
     assert find_leaks(only_changed, benchmark).count() == 100
+
+
+def test_a_longer_stretch_without_the_answer_hides_no_paraphrase(spark):
+    # Made-up words: 40 of a passage, the last 10 its answer.
+    own, filler = ([f"{kind}{k}" for k in range(n)] for kind, n in (("own", 40), ("filler", 300)))
+    without = own[:28] + filler[:12]  # 70 % of the words
+    paraphrase = filler[12:26] + own[14:]  # 65 %, with the answer
+    text = " ".join([*without, *filler[26:], *paraphrase])
+    docs = spark.createDataFrame([(1, text), (2, " ".join(without)), (3, " ".join(paraphrase))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, f"{' '.join(own[:30])}? {' '.join(own[30:])}")], "item_id long, text string")
+    assert sorted((r.doc_id, r.common, r.answer) for r in find_leaks(docs, benchmark).collect()) == [(1, 0.65, True), (3, 0.65, True)]
