@@ -32,13 +32,13 @@ STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n
 class QualityRules:
     """min_words and max_repeat_percent reject a document by itself. A line is boilerplate in
     a host when over ``max_line_share`` of the host's documents hold it, and at least
-    ``min_line_documents``; a document is depleted when less than ``min_kept_percent`` of its
+    ``min_line_documents``, a few, so that the share decides in small hosts too; a document is depleted when less than ``min_kept_percent`` of its
     words are left."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
     max_line_share: float = 0.05
-    min_line_documents: int = 50
+    min_line_documents: int = 3
     min_kept_percent: int = 50
 
 

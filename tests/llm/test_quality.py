@@ -46,6 +46,15 @@ def test_boilerplate_goes_but_its_first_holder_keeps_it(spark):
     assert apply_rules(docs.limit(0), rules).count() == 0
 
 
+def test_default_rules_clean_hosts_of_every_size(spark):
+    # Made-up documents: each host has a notice on every page and a line that two pages share.
+    own = lambda host, i: " ".join(f"{host}{i}word{k}" for k in range(20))
+    rows = [(1000 * n + i, f"{own(n, i)}\nshared {i // 2}\nAll rights reserved", "en", f"host{n}", 0) for n in (4, 30, 200) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r.doc_id: r.text for r in apply_rules(docs).collect()}
+    assert kept == {i: text if i % 1000 == 0 else text.removesuffix("\nAll rights reserved") for i, text, *_ in rows}
+
+
 def test_odd_rows_pass_through(spark):
     docs = odd_docs(spark)
     assert apply_rules(docs, QualityRules(min_words=0, max_repeat_percent=100)).count() == docs.count()
