@@ -1,7 +1,8 @@
 """Benchmark passages in the corpus, found by latent semantic retrieval.
 
 Benchmark passages become TF-IDF vectors whose word weights come from all documents. A
-randomised SVD turns them into a small latent space. Every stretch of every document is
+randomised SVD turns them into a latent space with a dimension for each piece of a passage, so
+cosines are in effect those of the vectors themselves. Every stretch of every document is
 projected into it and compared with the passages by cosine; what comes near is a candidate.
 Candidates are then checked word by word: the longest common subsequence of the passage and
 the text around, over words that are not common everywhere, must cover most of the passage.
