@@ -28,6 +28,10 @@ BRONZE = _schema(
     ("dt_colc", TimestampType()), ("obs_date", DateType()),
 )
 
+# Bronze rows with the poll that brought them, and the keys that may still suppress a repeat.
+INSERTED = StructType([StructField("poll_id", L, True), *BRONZE.fields])
+RECENT_KEYS = _schema(("u_id", S), ("timestamp", L))
+
 PAYLOADS = _schema(("poll_id", L), ("landed_at", TimestampType()), ("file_name", S), ("body", S))
 
 FEED_INFO = _schema(
@@ -55,6 +59,7 @@ OPS_LOGS = _schema(("time_stamp", TimestampNTZType()), ("reporter", S), ("warnin
 
 TABLES: dict[str, StructType] = {
     "position_reports": BRONZE,
+    "run_reports": BRONZE,
     "feed_payloads": PAYLOADS,
     "feed_info": FEED_INFO,
     "routes": ROUTES,
@@ -95,6 +100,6 @@ SILVER_COLUMNS = (
 )
 
 __all__ = [
-    "BRONZE", "PAYLOADS", "FEED_INFO", "ROUTES", "TRIPS", "STOPS", "STOP_TIMES", "OPS_LOGS", "TABLES",
+    "BRONZE", "INSERTED", "RECENT_KEYS", "PAYLOADS", "FEED_INFO", "ROUTES", "TRIPS", "STOPS", "STOP_TIMES", "OPS_LOGS", "TABLES",
     "TIMETABLE_TABLES", "OPTIONAL_COLUMNS", "ROUTE_KEY", "TRIP_SPEEDS", "SILVER_COLUMNS",
 ]

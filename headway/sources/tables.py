@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headway.schemas import TABLES
 
 # Tables that grow with the data; the others are timetable-sized.
-FACT_TABLES = ("position_reports", "feed_payloads", "ops_logs")
+FACT_TABLES = ("position_reports", "run_reports", "feed_payloads", "ops_logs")
 
 
 def table_path(tables_dir: str, name: str) -> str:
