@@ -7,10 +7,13 @@ by Catalyst like ``WHERE feed_version = (SELECT max(...))``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions import parse_yyyymmdd, version_number
+from headway.operators.joins import broadcast_if_small
 
 
 def max_version_col(df: DataFrame, col: str = "feed_version") -> DataFrame:
@@ -87,25 +90,19 @@ def with_version_in_force(df: DataFrame, feed_info: DataFrame, day_col: str = "d
     """Add ``feed_version`` in force on ``day_col`` (NULL before the first feed starts)."""
     cal, last_start, last_version = version_calendar(feed_info)
     cal = cal.withColumnRenamed("day", "_cal_day").withColumnRenamed("feed_version", "_cal_version")
-    out = df.join(F.broadcast(cal), F.col(day_col) == F.col("_cal_day"), "left")
+    out = df.join(broadcast_if_small(cal), F.col(day_col) == F.col("_cal_day"), "left")
     return out.withColumn(
         "feed_version",
         F.coalesce(F.col("_cal_version"), F.when(F.col(day_col) > last_start, last_version)),
     ).drop("_cal_day", "_cal_version")
 
 
-def superseded_split(versions: DataFrame, keep: int = 1, by: tuple[str, ...] = ()) -> DataFrame:
-    """Label each distinct version ``live`` or ``archived``.
+def superseded(versions: Iterable[str], keep: int = 1) -> list[str]:
+    """The versions that newer ones replace: all but the ``keep`` newest, in numeric order.
 
-    ``versions`` holds one row per (``by``..., ``feed_version``). With two or more
-    versions, those at or below the ``keep + 1``-th newest are archived; the window runs
-    over the small set of distinct versions, partitioned per table.
+    Text that is no number ranks below all numbers.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-    ranked = versions.withColumn(
-        "_rank", F.dense_rank().over(w.orderBy(version_number("feed_version").desc()))
-    ).withColumn("_n", F.count("*").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    state = F.when((F.col("_n") >= 2) & (F.col("_rank") > keep), "archived").otherwise("live")
-    return ranked.withColumn("state", state).drop("_rank", "_n")
+    def rank(version: str) -> tuple[int, str]:
+        return (int(version) if version.strip().isdigit() else -1, version)
+
+    return sorted(versions, key=rank)[: -keep or None]

@@ -153,6 +153,11 @@ def trip_totals(legs: DataFrame) -> DataFrame:
     )
 
 
+def speeds(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
+    """Distance, times and average speeds of each trip, per version."""
+    return trip_totals(stop_legs(stop_times, stops)).drop("dist_km")
+
+
 def current_legs(stop_times: DataFrame, stops: DataFrame, feed_info: DataFrame) -> DataFrame:
     """Legs of the version that ``feed_info`` marks as newest."""
     v = max_version(feed_info)

@@ -60,7 +60,7 @@ def first_reports(valid: DataFrame) -> DataFrame:
     return agg.select(*DEDUP_KEY, "first.*", "n_collapsed")
 
 
-def _route_key_groups(key: DataFrame) -> DataFrame:
+def route_key_groups(key: DataFrame) -> DataFrame:
     """Route key rows as the silver join needs them, with a multiplicity."""
     cols = ["service_id", "trip_headsign", "direction_id", "stop_sequence", "stop_name", "stop_lat", "stop_lon"]
     return (
@@ -72,12 +72,13 @@ def _route_key_groups(key: DataFrame) -> DataFrame:
     )
 
 
-def match_to_stops(first: DataFrame, key: DataFrame, on_version: bool = False) -> DataFrame:
+def match_to_stops(first: DataFrame, key: DataFrame, on_version: bool = False, grouped: bool = False) -> DataFrame:
     """Left-join first reports to route-key calls on trip and stop; loop trips duplicate.
 
-    Adds ``_mult``, the number of identical route-key rows behind each joined row.
+    Adds ``_mult``, the number of identical route-key rows behind each joined row. ``grouped``
+    says that ``key`` comes from :func:`route_key_groups` already, with a broadcast hint if it is small.
     """
-    groups = broadcast_if_small(_route_key_groups(key))
+    groups = key if grouped else broadcast_if_small(route_key_groups(key))
     on = ["trip_n", "stop_n"] + (["feed_version"] if on_version else [])
     if not on_version and "feed_version" in groups.columns:
         groups = groups.drop("feed_version")
@@ -130,10 +131,15 @@ def on_local_days(bronze: DataFrame, days, tz: str = config.TIME_ZONE) -> DataFr
     days = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in days})
     if not days:
         return bronze.where(F.lit(False))
-    lo = dt.datetime.combine(days[0] - dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-    hi = dt.datetime.combine(days[-1] + dt.timedelta(days=2), dt.time(), dt.timezone.utc)
-    near = bronze.where((F.col("dt_colc") >= F.lit(lo)) & (F.col("dt_colc") < F.lit(hi)))
-    return near.where(local_date("dt_colc", tz).isin(days))
+    # A range per stretch of days: one report with a clock years ahead must not widen the scan.
+    day = dt.timedelta(days=1)
+    starts = [d for i, d in enumerate(days) if i == 0 or d - days[i - 1] > 3 * day]
+    ends = [d for i, d in enumerate(days) if i == len(days) - 1 or days[i + 1] - d > 3 * day]
+    near = F.lit(False)
+    for first, last in zip(starts, ends):
+        lo, hi = (dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in (first - day, last + 2 * day))
+        near = near | ((F.col("dt_colc") >= F.lit(lo)) & (F.col("dt_colc") < F.lit(hi)))
+    return bronze.where(near).where(local_date("dt_colc", tz).isin(days))
 
 
 def silver_from(bronze: DataFrame, key: DataFrame, tz: str = config.TIME_ZONE, days=None) -> DataFrame:
@@ -177,11 +183,14 @@ def silver_positions_at_version(spark: SparkSession, tables_dir: str) -> DataFra
 def quality_funnel(bronze: DataFrame, key: DataFrame, tz: str = config.TIME_ZONE) -> DataFrame:
     """Per local day: raw, bad, operable, deduplicated and final silver row counts."""
     p = prepared(bronze, tz)
+    return funnel(p, match_to_stops(first_reports(p.where("ok")), key))
+
+
+def funnel(p: DataFrame, matched: DataFrame) -> DataFrame:
+    """The counts of :func:`quality_funnel`, from prepared bronze and its matched first reports."""
     counts = p.groupBy("day").agg(
         F.count("*").alias("raw_rows"), F.count_if(~F.col("ok")).alias("bad_rows")
     )
-    first = first_reports(p.where("ok"))
-    matched = match_to_stops(first, key)
     # Each first report yields one silver row per distinct matching route-key call.
     per_first = matched.groupBy(*DEDUP_KEY).agg(F.count("*").alias("_rows"))
     stages = per_first.groupBy("day").agg(
@@ -230,6 +239,18 @@ def quarantine_invalid_positions(spark: SparkSession, tables_dir: str) -> DataFr
     return quarantine(Tables(spark, tables_dir).position_reports)
 
 
+def in_day_order(silver: DataFrame, n: int | None = None) -> DataFrame:
+    """Rows spread over ``n`` tasks by day, vehicle and time, and in reading order within each."""
+    n = n or int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return silver.repartitionByRange(n, "obs_date", "vehicle_id", "batch_timestamp").sortWithinPartitions(
+        F.col("obs_date"),
+        F.col("vehicle_id").asc_nulls_last(),
+        F.col("batch_timestamp").asc_nulls_last(),
+        F.col("stop_sequence").asc_nulls_last(),
+        F.col("km2nxtstp").desc_nulls_last(),
+    )
+
+
 def write_silver(silver: DataFrame, path: str, fmt: str = "parquet", files_per_day: int | None = None) -> int:
     """Write one partition per day; a rerun replaces only the days it writes.
 
@@ -242,14 +263,7 @@ def write_silver(silver: DataFrame, path: str, fmt: str = "parquet", files_per_d
     """
     from pyspark.sql import Observation
 
-    n = files_per_day or int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = silver.repartitionByRange(n, "obs_date", "vehicle_id", "batch_timestamp").sortWithinPartitions(
-        F.col("obs_date"),
-        F.col("vehicle_id").asc_nulls_last(),
-        F.col("batch_timestamp").asc_nulls_last(),
-        F.col("stop_sequence").asc_nulls_last(),
-        F.col("km2nxtstp").desc_nulls_last(),
-    )
+    ordered = in_day_order(silver, files_per_day)
     # Observed above the range exchange: the job sampling range bounds reads the rows
     # below it, and would otherwise count them a second time.
     written = Observation("silver_rows")

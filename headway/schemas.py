@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -92,14 +93,20 @@ TRIP_SPEEDS = _schema(
     ("tot_trip_time", L), ("avg_trip_speed", D), ("avg_trvl_speed", D),
 )
 
-SILVER_COLUMNS = (
-    "obs_date", "trip_trip_id", "trip_schedule_relationship", "trip_route_id", "service_id", "trip_headsign",
-    "direction_id", "batch_timestamp", "hour_of_day", "day_of_week", "is_weekend", "obs_per_btch_tmstmp",
-    "vehicle_id", "position_latitude", "position_longitude", "position_bearing", "speed_kmph", "current_status",
-    "stop_sequence", "stop_id", "stop_name", "stop_lat", "stop_lon", "km2nxtstp",
+SILVER = _schema(
+    ("obs_date", DateType()), ("trip_trip_id", S), ("trip_schedule_relationship", S), ("trip_route_id", S),
+    ("service_id", S), ("trip_headsign", S), ("direction_id", I), ("batch_timestamp", TimestampType()),
+    ("hour_of_day", I), ("day_of_week", S), ("is_weekend", BooleanType()), ("obs_per_btch_tmstmp", L),
+    ("vehicle_id", S), ("position_latitude", D), ("position_longitude", D), ("position_bearing", D),
+    ("speed_kmph", D), ("current_status", S), ("stop_sequence", I), ("stop_id", S), ("stop_name", S),
+    ("stop_lat", D), ("stop_lon", D), ("km2nxtstp", D),
 )
+SILVER_COLUMNS = tuple(SILVER.fieldNames())
+
+# Stored silver also says which timetable version its stops come from.
+STORED_SILVER = StructType([*SILVER.fields, StructField("feed_version", S, True)])
 
 __all__ = [
     "BRONZE", "INSERTED", "RECENT_KEYS", "PAYLOADS", "FEED_INFO", "ROUTES", "TRIPS", "STOPS", "STOP_TIMES", "OPS_LOGS", "TABLES",
-    "TIMETABLE_TABLES", "OPTIONAL_COLUMNS", "ROUTE_KEY", "TRIP_SPEEDS", "SILVER_COLUMNS",
+    "TIMETABLE_TABLES", "OPTIONAL_COLUMNS", "ROUTE_KEY", "TRIP_SPEEDS", "SILVER", "SILVER_COLUMNS", "STORED_SILVER",
 ]
