@@ -11,10 +11,13 @@ is rebalanced to one partition per core; a table of many files is left as it is.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.schemas import TABLES
+from headway.sources.store import Files
 
 # Tables that grow with the data; the others are timetable-sized.
 FACT_TABLES = ("position_reports", "run_reports", "feed_payloads", "ops_logs")
@@ -44,6 +47,16 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_partitions(spark: SparkSession, path: str, column: str, values: Iterable) -> DataFrame | None:
+    """Some partitions of the Parquet dataset at ``path``, or None if it has none of them.
+
+    Only their folders are listed, however many others the dataset has.
+    """
+    files = Files(spark, path)
+    folders = [f for f in (f"{path.rstrip('/')}/{column}={v}" for v in values) if files.exists(f)]
+    return spark.read.option("basePath", path).parquet(*folders) if folders else None
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Rebalance a scan that would use fewer tasks than the cluster has cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from headway.operators.runs import session_pieces, stitch_sessions
 from headway.operators.validation import valid_reports
 from headway.schemas import BRONZE
-from headway.sources.tables import read_stored
+from headway.sources.tables import read_partitions
 from headway.streaming.upsert import BATCH, UpsertTable, store_unseen
 
 GAP_US = 600 * 1_000_000
@@ -71,7 +71,7 @@ class SessionStore:
             if not days:
                 return
             touched = new.select("vehicle_id", "_b").distinct()
-            stored = read_stored(spark, self.seen_dir).where(F.col("_day").isin(days) & (F.col(BATCH) <= batch_id))
+            stored = read_partitions(spark, self.seen_dir, "_day", days).where(F.col(BATCH) <= batch_id)
             hours = stored.join(touched, ["vehicle_id", "_b"], "left_semi")
             pieces = session_pieces(hours, "vehicle_id", "_us", GAP_US, tags="trip_n", bucket_s=BUCKET_US)
             per_hour = pieces.groupBy("vehicle_id", "_b").agg(

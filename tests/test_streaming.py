@@ -1,5 +1,8 @@
 """Streams give the same final result whatever the batch boundaries and restarts."""
 
+import datetime as dt
+import json
+
 import duckdb
 import pytest
 from pyspark.sql import Window
@@ -13,8 +16,10 @@ from headway.session import use_utc
 from headway.sql import ORACLE_SQL
 from headway.streaming.logs import health_table, run_collection_health
 from headway.streaming.positions import (
+    DedupStore,
     bronze_with_late,
     latest_table,
+    recover_late,
     run_dedup_stream,
     run_latest_positions,
     run_volume_windows,
@@ -72,30 +77,54 @@ def test_dedup_stream_keeps_each_key_once_across_restarts(spark, folder, tmp_pat
     assert out.where(F.col("u_id").isNull()).count() == landed.where(F.col("u_id").isNull()).count()
 
 
-def test_recovery_skips_files_landing_after_the_stream_started(spark, folder, tmp_path):
-    import datetime as dt
-    import time
+def keys_once(out, landed):
+    keyed = out.where(F.col("u_id").isNotNull())
+    want = landed.where(F.col("u_id").isNotNull()).select("u_id").distinct().count()
+    return keyed.count() == keyed.select("u_id").distinct().count() == want
 
-    from headway.streaming.positions import recover_late
 
+def test_recovery_covers_exactly_the_files_that_the_stream_read(spark, folder, tmp_path):
     use_utc(spark)
     parts = split_into_files(spark, f"{folder}/feed_payloads.parquet", str(tmp_path / "parts"), 3, "landed_at", PAYLOADS)
     src = str(tmp_path / "landing")
     bronze, late, ckpt = str(tmp_path / "bronze"), str(tmp_path / "late"), str(tmp_path / "ckpt")
-    link(parts[:1], src)
-    time.sleep(1.1)  # file times may be whole seconds: let the first file land a second before the run
+    link(parts[:2], src)  # lands in the very second in which the run starts
+    run_dedup_stream(spark, src, bronze, late, ckpt, max_files_per_trigger=1)
+    read = spark.read.schema(PAYLOADS).parquet(*parts[:2])
+    assert keys_once(bronze_with_late(spark, bronze, late), landed_rows(read))
+    link(parts[2:], src)
+    assert recover_late(spark, bronze, late) == 0  # the stream has not read the third file
+    assert keys_once(bronze_with_late(spark, bronze, late), landed_rows(read))
+    assert len(DedupStore(bronze, late).unrecovered(spark)) == 0
     run_dedup_stream(spark, src, bronze, late, ckpt)
-    before = bronze_with_late(spark, bronze, late).count()
-    started = dt.datetime.now(dt.timezone.utc)
-    link(parts[1:], src)  # lands while a run is in progress; that run's stream never saw it
-    recover_late(spark, src, bronze, late, started)
-    assert bronze_with_late(spark, bronze, late).count() == before
-    run_dedup_stream(spark, src, bronze, late, ckpt)  # the next run takes the new files
-    out = bronze_with_late(spark, bronze, late)
-    landed = landed_rows(spark.read.schema(PAYLOADS).parquet(f"{folder}/feed_payloads.parquet"))
-    keyed = out.where(F.col("u_id").isNotNull())
-    assert keyed.count() == keyed.select("u_id").distinct().count()
-    assert keyed.select("u_id").distinct().count() == landed.where(F.col("u_id").isNotNull()).select("u_id").distinct().count()
+    assert keys_once(bronze_with_late(spark, bronze, late), landed_rows(spark.read.schema(PAYLOADS).parquet(*parts)))
+
+
+def test_a_recovery_reads_only_new_files(spark, tmp_path):
+    """Files that were covered before may even be gone."""
+    import glob
+    import os
+
+    use_utc(spark)
+    body = lambda v, t: json.dumps({"entity": [{"id": "e", "vehicle": {"trip": {"route_id": "1"}, "timestamp": t, "vehicle": {"id": v}}}]})
+    src, bronze, late, ckpt = (str(tmp_path / n) for n in ("landing", "bronze", "late", "ckpt"))
+
+    def land(n, v, t, landed):
+        row = (n, dt.datetime.fromtimestamp(landed, dt.timezone.utc), f"{n}.json", body(v, t))
+        spark.createDataFrame([row], PAYLOADS).coalesce(1).write.mode("append").parquet(src)
+
+    land(1, "a", 1_709_300_000, 1_709_300_010)
+    land(2, "ahead", 1_709_305_000, 1_709_300_020)  # a clock that runs ahead is left to the recovery
+    run_dedup_stream(spark, src, bronze, late, ckpt)
+    for f in glob.glob(f"{src}/*.parquet"):
+        os.remove(f)
+    land(3, "b", 1_709_305_100, 1_709_305_110)
+    land(4, "ahead", 1_709_305_000, 1_709_305_120)  # by now its time is plausible, but it is stored
+    run_dedup_stream(spark, src, bronze, late, ckpt)
+    land(5, "old", 1_709_300_500, 1_709_305_130)  # behind the newest report by more than the horizon
+    run_dedup_stream(spark, src, bronze, late, ckpt)
+    got = sorted(r.vehicle_id for r in bronze_with_late(spark, bronze, late).collect())
+    assert got == ["a", "ahead", "b", "old"]
 
 
 def duck(folder, name):
