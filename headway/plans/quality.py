@@ -11,6 +11,7 @@ from headway.functions import haversine_km, local_date, normalize_id, strip_ws
 from headway.operators.joins import broadcast_if_small
 from headway.operators.versions import at_latest, with_version_in_force
 from headway.session import use_utc
+from headway.sources.store import Files, Store, partition_value
 from headway.sources.tables import Tables
 
 
@@ -150,13 +151,33 @@ def partition_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention(partition_counts(Tables(spark, tables_dir).position_reports))
 
 
-def expired_partition_paths(spark: SparkSession, table_dir: str, n: int = config.BRONZE_RETENTION_DAYS, key: str = "obs_date") -> list[str]:
-    """Folders of the expired partitions of a ``key=value`` partitioned table.
+def expired_folders(spark: SparkSession, table_dir: str, n: int = config.BRONZE_RETENTION_DAYS, key: str = "obs_date") -> list[str]:
+    """Folders of the expired partitions of a ``key=value`` partitioned table, as the file system names them.
 
-    Nothing is deleted here: the list is what an operator passes to the storage layer
-    when they ask for expired partitions to be dropped.
+    Only names are read. The partition of rows without a key is among them.
     """
-    df = spark.read.option("basePath", table_dir).parquet(table_dir)
-    counts = df.groupBy(F.col(key).cast("string").alias(key)).agg(F.count("*").alias("n_rows"))
-    expired = retention(counts, n, key).where(F.col("state") == "expired").select(key)
-    return [f"{table_dir.rstrip('/')}/{key}={r[0]}" for r in expired.collect()]
+    folders = [f for f in Files(spark, table_dir).names(table_dir) if f.startswith(f"{key}=")]
+    if not folders:
+        return []
+    parts = spark.createDataFrame([(partition_value(f), f, None) for f in folders], f"{key} string, folder string, n_rows long")
+    expired = retention(parts.select(key, "n_rows"), n, key).where(F.col("state") == "expired")
+    kept = parts.join(expired, parts[key].eqNullSafe(expired[key]), "left_semi")
+    return sorted(f"{table_dir.rstrip('/')}/{r.folder}" for r in kept.collect())
+
+
+def drop_expired(store: Store, table: str, n: int = config.BRONZE_RETENTION_DAYS, key: str = "obs_date") -> list[str | None]:
+    """Take the expired partitions out of a stored table; returns their values.
+
+    Runs only when somebody calls it. Readers no longer meet the rows; the folders stay until
+    an operator removes what :meth:`~headway.sources.store.Store.unread` lists.
+    """
+    values = [(v, None) for v in store.partitions(table)]
+    if not values:
+        return []
+    expired = retention(store.spark.createDataFrame(values, f"{key} string, n_rows long"), n, key).where(F.col("state") == "expired")
+    gone = [r[0] for r in expired.select(key).collect()]
+    if gone:
+        change = store.change()
+        change.remove(table, gone)
+        change.commit()
+    return gone

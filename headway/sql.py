@@ -6,6 +6,7 @@ that name, written independently as one DuckDB statement over the stored tables
 
 A statement may use another query's result as a subquery by naming it in double braces,
 ``{{silver_positions}}``; the name is replaced by that statement in parentheses.
+Files whose names begin with an underscore hold parts that several statements use.
 """
 
 from __future__ import annotations
@@ -17,14 +18,20 @@ from importlib import resources
 PACKAGES = ("headway.plans", "headway.streaming")
 
 
+def _texts() -> dict[str, str]:
+    folders = [resources.files(package).joinpath("sql") for package in PACKAGES]
+    files = [f for folder in folders for f in sorted(folder.iterdir(), key=lambda e: e.name) if f.name.endswith(".sql")]
+    return {f.name[: -len(".sql")]: f.read_text(encoding="utf-8") for f in files}
+
+
+def statement(name: str) -> str:
+    """One statement, or a part that statements share, with the parts it names filled in."""
+    return _expand(name, _texts(), ())
+
+
 def _load() -> dict[str, str]:
-    out = {}
-    for package in PACKAGES:
-        folder = resources.files(package).joinpath("sql")
-        for entry in sorted(folder.iterdir(), key=lambda e: e.name):
-            if entry.name.endswith(".sql"):
-                out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
-    return {name: _expand(name, out, ()) for name in out}
+    texts = _texts()
+    return {name: _expand(name, texts, ()) for name in texts if not name.startswith("_")}
 
 
 def _expand(name: str, texts: dict[str, str], seen: tuple[str, ...]) -> str:
