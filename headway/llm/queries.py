@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm import language, secret_scan
+from headway.llm.alignment import align_documents
 from headway.llm.decontaminate import find_leaks
+from headway.llm.filter_audit import audit_filters
 from headway.llm.line_dedup import drop_repeated_lines
 from headway.llm.packing import pack_documents
+from headway.llm.page_text import extract_text
 from headway.llm.quality import judge_documents
 from headway.llm.simhash import near_duplicates
 from headway.llm.token_counts import count_tokens
@@ -95,3 +98,19 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "token-files")
     write_token_files(table(spark, tables_dir, "documents"), read_tokenizer("word_bpe_49k.json"), path, end_id=1)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in every order, per language."""
+    return audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document."""
+    first, second = read_tokenizer(TOKENIZER), read_tokenizer("piece_bpe_32k.model")
+    return align_documents(table(spark, tables_dir, "documents"), first, second)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_text(table(spark, tables_dir, "pages"))
