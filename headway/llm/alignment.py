@@ -1,8 +1,9 @@
 """Where two tokenizers agree: aligned groups of tokens, and how usual their links are.
 
 Texts are shuffled by their full text, so each distinct one is tokenized and aligned once,
-however many documents hold it. Both tokenizers cut at a single space between two words, so
-what lies between such spaces is aligned once per worker and looked up afterwards.
+however many documents hold it. Within texts the same words come again and again, so they are
+cut where no token of either vocabulary can cross, and each such stretch is aligned once per
+worker and looked up afterwards.
 
 A link joins two tokens whose bytes overlap. Counts of linked id pairs are gathered per block
 of texts and added up over the corpus; each block then gets back the counts of its own pairs
@@ -15,6 +16,7 @@ import hashlib
 import json
 import re
 import uuid
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -26,8 +28,7 @@ from headway.llm.batches import slices
 from headway.llm.tokens import TokenizerFile
 from headway.session import fresh_dir
 
-CUT = re.compile(r"(?<=\S) (?=\S)")
-CACHED = 400_000  # stretches remembered per worker before it starts anew
+CACHED = 600_000  # stretches remembered per worker before it starts anew
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -54,16 +55,33 @@ def byte_tokenizer(file: TokenizerFile) -> Callable[[str], list[tuple[int, bytes
     return lambda text: [(i, known[i]) for i in tokenizer.encode(text, add_special_tokens=False).ids]
 
 
-def piece_tokenizer(file: TokenizerFile) -> Callable[[str], list[tuple[int, bytes]]]:
-    """Ids and bytes of a sentencepiece file, which puts a space before the text itself."""
+def piece_tokenizer(file: TokenizerFile) -> tuple[Callable[[str], list[tuple[int, bytes]]], re.Pattern]:
+    """Ids and bytes of a sentencepiece file, for texts without the space before them, and where to cut texts.
+
+    Both tokenizers start anew at a single space between words, at a line break between words
+    and after it, and where a mark follows a letter. Letters that some piece holds with a mark
+    after them are excepted.
+    """
     from sentencepiece import SentencePieceProcessor
 
     pieces = SentencePieceProcessor(model_proto=file.data)
+    written = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size()) if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))]
+    if any("▁" in p.lstrip("▁") or "\n" in p for p in written):
+        raise ValueError(f"{file.name} has pieces that cross words")
+    joined = "".join(sorted({c for p in written for c in re.findall(r"([^\W\d_])(?=[^\w\s▁])", p)}))
+    cuts = re.compile(rf"(?<=\S)(?=[ \n]\S)|(?<=\S\n)(?=\S)|(?<=[^\W\d_{re.escape(joined)}])(?=[^\w\s])")
+    before = pieces.encode("\n")
     known = [
         bytes([int(piece[3:5], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode()
         for i, piece in ((i, pieces.id_to_piece(i)) for i in range(pieces.get_piece_size()))
     ]
-    return lambda text: [(i, known[i]) for i in pieces.encode(text)]
+
+    def encode(text: str) -> list[tuple[int, bytes]]:
+        # The file's own space is wanted only where the text has one.
+        ids = pieces.encode(text[1:]) if text[0] == " " else pieces.encode("\n" + text)[len(before):]
+        return [(i, known[i]) for i in ids]
+
+    return encode, cuts
 
 
 def align(a: list[tuple[int, bytes]], b: list[tuple[int, bytes]]) -> tuple[str, int, list[tuple[int, int]]]:
@@ -95,24 +113,27 @@ class Stretches(dict):
 
     def __init__(self, a: TokenizerFile, b: TokenizerFile):
         super().__init__()
-        self.a, self.b = byte_tokenizer(a), piece_tokenizer(b)
+        self.a = byte_tokenizer(a)
+        self.b, self.cuts = piece_tokenizer(b)
         self.reset()
 
     def reset(self) -> None:
         self.clear()
         self.groups: list[str] = []
-        self.measures: list[tuple[int, int, int, int]] = []
-        self.links: list[np.ndarray] = []
+        self.measures = array("q")  # tokens, tokens, groups and links of each
+        self.links = array("q")  # of all, one after the other
+        self.ends = array("q", [0])
 
     def __missing__(self, text: str) -> int:
-        a, b = self.a(" " + text), self.b(text)
+        a, b = self.a(text), self.b(text)
         number = -1
-        if b"".join(t[1] for t in a) == b"".join(t[1] for t in b) == (" " + text).encode():
+        if b"".join([t[1] for t in a]) == b"".join([t[1] for t in b]) == text.encode():
             groups, n, links = align(a, b)
             number = len(self.groups)
             self.groups.append(groups)
-            self.measures.append((len(a), len(b), n, len(links)))
-            self.links.append(np.array([(x << 32) + y for x, y in links], np.int64))
+            self.measures.extend((len(a), len(b), n, len(links)))
+            self.links.extend([(x << 32) + y for x, y in links])
+            self.ends.append(len(self.links))
         self[text] = number
         return number
 
@@ -156,7 +177,7 @@ def align_texts(a: TokenizerFile, b: TokenizerFile) -> Callable[[Iterable[pa.Rec
                 memory.reset()
             rows, found = [], []
             for text in batch.column("text").to_pylist():
-                numbers = [memory[part] for part in CUT.split(text)] if text else []
+                numbers = list(map(memory.__getitem__, memory.cuts.split(" " + text))) if text else []
                 if -1 in numbers:
                     numbers = []
                 found.append(numbers)
@@ -166,12 +187,11 @@ def align_texts(a: TokenizerFile, b: TokenizerFile) -> Callable[[Iterable[pa.Rec
             flat = np.fromiter((n for numbers in found for n in numbers), np.int64, sizes.sum())
             used, flat = np.unique(flat, return_inverse=True)
             text_of = np.repeat(np.arange(len(found)), sizes)
-            measures = np.array([memory.measures[n] for n in used], np.int64).reshape(-1, 4)
+            measures = np.array(memory.measures, np.int64).reshape(-1, 4)[used]
             sums = [np.bincount(text_of, measures[flat, i], len(found)).astype(np.int64) for i in range(4)]
             # Links of each stretch in one column, as places in the block's sorted list of pairs.
-            links = [memory.links[n] for n in used]
-            lengths = np.array(list(map(len, links)), np.int64)
-            pairs, places = np.unique(np.concatenate(links) if links else np.zeros(0, np.int64), return_inverse=True)
+            ends, lengths = np.array(memory.ends, np.int64), measures[:, 3]
+            pairs, places = np.unique(np.array(memory.links, np.int64)[spread(ends[used], lengths)], return_inverse=True)
             starts = np.cumsum(lengths) - lengths
             place = places[spread(starts[flat], lengths[flat])]
             owner = np.repeat(text_of, lengths[flat])

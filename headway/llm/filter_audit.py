@@ -78,7 +78,7 @@ def text_failures(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, part (its language), a digest of the text, and what of A to D it fails."""
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=2 << 20):  # a word's place takes more room than the word
             text = batch.column("text")
             digest = [hashlib.sha256(t).digest() for t in text.cast(pa.large_binary()).to_pylist()]
             columns = [batch.column("doc_id"), batch.column("part"), pa.array(digest, pa.binary()), pa.array(failures(counts(text)), pa.int32())]
@@ -101,15 +101,19 @@ def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     group = ["part", "failed", "good", "toxic"]
     # One row per document id first, as the smallest may occur twice; its rows are together already.
     ids = rows.groupBy("doc_id", "digest", *group).agg(F.count("*").alias("n"))
-    least = F.min(F.struct("doc_id", "n"))
-    known = ids.where(F.col("doc_id").isNotNull()).groupBy("digest", *group).agg(F.sum("n").alias("n"), least.alias("least"))
-    of_text = known.groupBy("digest").agg(F.min("least.doc_id").alias("first"), F.collect_list(F.struct(*group, "n", "least")).alias("groups"))
-    known = of_text.select("first", F.inline("groups"))
-    spared = F.when(F.col("least.doc_id") == F.col("first"), F.col("least.n")).otherwise(0)
-    kept = known.select(*group, spared.alias("n"))
-    copies = known.select("part", F.col("failed").bitwiseOR(16).alias("failed"), "good", "toxic", (F.col("n") - spared).alias("n"))
-    nameless = ids.where(F.col("doc_id").isNull()).select(*group, "n")
-    return kept.unionByName(copies).unionByName(nameless).where("n > 0").groupBy(*group).agg(F.sum("n").alias("n"))
+    named = F.col("doc_id").isNotNull()
+    per_text = ids.groupBy("digest", *group).agg(
+        F.sum("n").alias("n"), F.sum(F.when(named, 0).otherwise(F.col("n"))).alias("nameless"), F.min(F.when(named, F.struct("doc_id", "n"))).alias("least")
+    )
+    texts = per_text.groupBy("digest").agg(F.min("least.doc_id").alias("first"), F.collect_list(F.struct(*group, "n", "nameless", "least")).alias("groups"))
+    known = texts.select("first", F.inline("groups"))
+    spared = F.col("nameless") + F.when(F.col("least.doc_id") == F.col("first"), F.col("least.n")).otherwise(0)
+    both = F.array(
+        F.struct(F.col("failed").alias("failed"), spared.alias("n")),
+        F.struct(F.col("failed").bitwiseOR(16).alias("failed"), (F.col("n") - spared).alias("n")),
+    )
+    counted = known.select("part", "good", "toxic", F.inline(both)).where("n > 0")
+    return counted.groupBy(*group).agg(F.sum("n").alias("n"))
 
 
 def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
