@@ -14,6 +14,17 @@ def content_key(text: str = "text") -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """Column names like ``names`` that the documents don't have yet, for what is joined to them."""
+    taken = {c.lower() for c in docs.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        free.append(name)
+    return free
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the documents, null text as empty; other columns are left behind."""
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.batches import binary_array, content_key, slices
+from headway.llm.batches import binary_array, content_key, free_names, slices
 from headway.session import fresh_dir
 
 BLOCK_PASSAGES = 256
@@ -239,6 +239,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Matching = Matching
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Matching = Matching()) -> DataFrame:
     """The documents that hold no benchmark item; a document that holds one goes as a whole."""
     path = fresh_dir(docs.sparkSession, "leaks")
-    find_leaks(docs, benchmark, rules).select(F.col("doc_id").alias("_id"), F.col("content").alias("_content")).distinct().write.parquet(path)
+    of, content = free_names(docs, "_id", "_content")
+    find_leaks(docs, benchmark, rules).select(F.col("doc_id").alias(of), F.col("content").alias(content)).distinct().write.parquet(path)
     leaks = docs.sparkSession.read.parquet(path).hint("shuffle_hash")
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_id")) & (content_key() == F.col("_content")), "left_anti")
+    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col(of)) & (content_key() == F.col(content)), "left_anti")

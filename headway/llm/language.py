@@ -28,6 +28,14 @@ UNKNOWN = "und"
 SPLICE = 24  # words of each half of a training sequence
 
 
+LONGEST = 40  # characters that are described together; scripts without spaces have no words of that length
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text but for numbers; what is longer than a word can be is cut into several."""
+    return [w[i : i + LONGEST] for w in text.split() if not w.isdigit() for i in range(0, len(w), LONGEST)]
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -38,16 +46,19 @@ class LanguageModel:
 
 def describe(word: str, lexicon: dict[str, str]) -> list[str]:
     """Features of a word; one without letters has none but the constant."""
-    w = "".join(filter(str.isalpha, word.lower()[:40]))
+    w = "".join(filter(str.isalpha, word.lower()))
     if not w:
         return ["1"]
     padded = f"^{w}$"
     return ["1", "=" + lexicon.get(w, "?"), *("<" + w[:n] for n in (1, 2, 3)), *(">" + w[-n:] for n in (1, 2, 3)), *(padded[i : i + 3] for i in range(len(padded) - 2))]
 
 
-def train(labelled: DataFrame, per_language: int = 250) -> LanguageModel | None:
+def train(labelled: DataFrame, per_language: int = 250, per_document: int = 6) -> LanguageModel | None:
     """Fit a model on up to ``per_language`` documents of each language; None without any.
 
+    Up to ``per_document`` stretches of 24 words are taken from the start of each, which bounds
+    the sample; its words' languages are counted over the whole documents.
+
     The documents are those with the smallest hash of id and text, so the same table gives
     the same model. ``labelled`` has doc_id, text and lang; rows without text or lang are skipped.
     """
@@ -66,10 +77,10 @@ def train(labelled: DataFrame, per_language: int = 250) -> LanguageModel | None:
     seen: dict[str, Counter] = defaultdict(Counter)
     pieces = []
     for r in chosen:
-        words = r.text.split()
+        words = words_of(r.text)
         for w in words:
             seen["".join(filter(str.isalpha, w.lower()))][r.lang] += 1
-        pieces += [(languages.index(r.lang), words[k : k + SPLICE]) for k in range(0, min(len(words), 6 * SPLICE), SPLICE)]
+        pieces += [(languages.index(r.lang), words[k : k + SPLICE]) for k in range(0, min(len(words), per_document * SPLICE), SPLICE)]
     lexicon = {w: c.most_common(1)[0][0] for w, c in seen.items() if w and c.total() >= 5 and c.most_common(1)[0][1] >= 0.8 * c.total()}
     if not pieces:
         return None
@@ -97,7 +108,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = WordScores(lambda w: describe(w, model.lexicon), model.weights) if model else None
         for batch in slices(batches, max_bytes=8 << 20):
-            words = [[w for w in t.split() if not w.isdigit()] for t in batch.column("text").to_pylist()]
+            words = [words_of(t) for t in batch.column("text").to_pylist()]
             letters = np.array([any(map(str.isalpha, "".join(t))) for t in words])
             best, score = np.full(len(words), len(languages) - 1), np.zeros(len(words))
             if scores is not None and letters.any():

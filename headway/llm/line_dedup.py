@@ -27,7 +27,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.batches import content_key
+from headway.llm.batches import content_key, free_names
 from headway.operators.graphs import component_labels
 from headway.operators.joins import broadcast_if_small
 from headway.session import fresh_dir
@@ -183,14 +183,15 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts stay null. A line held only by rows without a doc_id stays in each of them. Rows
     that are repeated whole lose the same lines.
     """
-    lost = _stored(repeated_lines(docs, similarity)).select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"), F.col("dropped").alias("_dropped"))
+    of, content, dropped = free_names(docs, "_id", "_content", "_dropped")
+    lost = _stored(repeated_lines(docs, similarity)).select(F.col("doc_id").alias(of), F.col("content").alias(content), F.col("dropped").alias(dropped))
     small = broadcast_if_small(lost, BROADCAST_ROWS)
-    joined = docs.join(small, F.col("doc_id").eqNullSafe(F.col("_id")) & (content_key() == F.col("_content")), "left")
+    joined = docs.join(small, F.col("doc_id").eqNullSafe(F.col(of)) & (content_key() == F.col(content)), "left")
 
     def left(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(dropped))
         return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(with_value(F.split("text", "\n"), left))
+    text = F.when(F.col(dropped).isNull(), F.col("text")).otherwise(with_value(F.split("text", "\n"), left))
     result = joined.withColumn("text", text)
     return (result.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else result).select(*docs.columns)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.batches import as_bytes, content_key, slices
+from headway.llm.batches import as_bytes, content_key, free_names, slices
 
 SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -136,10 +136,11 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 def apply_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that pass, without their boilerplate lines; ``n_chars`` follows the text."""
+    of, content, lines = free_names(docs, "_id", "_content", "_lines")
     verdict = judge_documents(docs, rules).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("content").alias("_content"), F.col("boilerplate").alias("_lines")
+        F.col("doc_id").alias(of), F.col("content").alias(content), F.col("boilerplate").alias(lines)
     ).distinct().hint("shuffle_hash")
-    joined = docs.join(verdict, F.col("doc_id").eqNullSafe(F.col("_id")) & (content_key() == F.col("_content")))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_lines", line_hash(x))), "\n")
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept)
+    joined = docs.join(verdict, F.col("doc_id").eqNullSafe(F.col(of)) & (content_key() == F.col(content)))
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains(lines, line_hash(x))), "\n")
+    text = F.when(F.col(lines).isNull(), F.col("text")).otherwise(kept)
     return joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)

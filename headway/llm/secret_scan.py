@@ -23,6 +23,8 @@ from headway.llm.chain import best_labels, cut, fit, slots
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+# What the patterns need to match at all, for Spark's own regular expressions.
+LIKELY = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
 KINDS = ("assign", "access", "hex", "tagged")
 OUT, BEGIN, INSIDE = range(3)
 NAMES = re.compile(r"(?i)pass|secret|token|key|auth|cred|pwd|bearer|private")
@@ -90,14 +92,16 @@ class ShapeScores(dict):
 
 
 def train(docs: DataFrame, sample: int = 3000) -> tuple[np.ndarray, np.ndarray] | None:
-    """Weights and transitions fitted on about ``sample`` documents; None if they hold no secret.
+    """Weights and transitions fitted on about ``sample`` documents; None if no document holds a secret.
 
-    The documents are chosen by a hash of id and text, so the same table gives the same model.
+    Half of them, if there are so many, are documents in which a pattern matches, however rare
+    these are. They are chosen by a hash of id and text, so the same table gives the same model.
     """
-    plain = texts(docs)
-    total = plain.count()
-    share = int(min(1, sample / max(1, total)) * (1 << 30))
-    chosen = plain.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) <= share)
+    plain = texts(docs).withColumn("hit", F.col("text").rlike(LIKELY))
+    total = {r.hit: r.n for r in plain.groupBy("hit").agg(F.count("*").alias("n")).collect()}
+    share = {hit: int(min(1, sample / 2 / n) * (1 << 30)) for hit, n in total.items()}
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
+    chosen = plain.where(draw <= F.when(F.col("hit"), share.get(True, 0)).otherwise(share.get(False, 0)))
     features, labels, lengths = [], [], []
     rng = np.random.default_rng(0)
     for n, text in enumerate(sorted(r.text for r in chosen.select("text").collect())):

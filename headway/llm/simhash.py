@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.batches import as_bytes, slices, texts
+from headway.llm.batches import as_bytes, free_names, slices, texts
 from headway.operators.graphs import component_labels
 from headway.session import fresh_dir
 
@@ -181,8 +181,9 @@ def keep_first_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = 2,
     Rows without a doc_id stay unless an equal fingerprint belongs to a document that has one.
     """
     found = near_duplicates(docs, shingle_words, radius, seed)
-    keep = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(keep.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    of, = free_names(docs, "_id")
+    keep = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(of)).distinct()
+    return docs.join(keep.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col(of)), "left_semi")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, seed: int = 42) -> DataFrame:

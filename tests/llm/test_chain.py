@@ -76,3 +76,19 @@ def test_field_finds_secrets_without_a_known_name(spark):
     assert spans == {1: f"tagged:{at}:{at + len(value(1001))}", 2: "", 3: "", 4: ""}
     odd = odd_docs(spark)
     assert secret_scan.scan(odd, model).count() == odd.count() and secret_scan.train(odd) is None
+
+
+def test_all_of_a_text_without_spaces_is_read(spark):
+    """Made-up texts: underscores for the first 41 characters, then words of one language joined by them."""
+    german, english = "der Hund und die Katze sind nicht im Haus", "the dog and the cat are not in the house"
+    rows = [(i, t, lang) for i, (t, lang) in enumerate([(german, "de"), (english, "en")] * 30)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    joined = [(i, "_" * 41 + t.replace(" ", "_")) for i, t in enumerate((german, english))]
+    got = language.identify(spark.createDataFrame(joined, "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == ["de", "en"]
+
+
+def test_the_field_is_taught_by_rare_secrets(spark):
+    """One made-up key among 8,000 documents, of which 3,000 are looked at."""
+    docs = spark.range(8000).selectExpr("id doc_id", "if(id = 7001, 'token = \"aB3xK9mQ2vL7\" in settings', 'plain words only') text")
+    assert secret_scan.train(docs) is not None

@@ -24,3 +24,9 @@ def test_stages_take_odd_rows(spark):
     for _, stage in corpus_pipeline.STAGES:
         stage(spark, docs, f"{data_dir()}/sf0.001").count()
         stage(spark, docs.limit(0), f"{data_dir()}/sf0.001").count()
+
+
+def test_stages_take_columns_named_like_their_own(spark):
+    docs = odd_docs(spark).selectExpr("*", "'a' _id", "'b' _content", "'c' _lines", "'d' _dropped", "'e' __id")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, f"{data_dir()}/sf0.001").columns == docs.columns
