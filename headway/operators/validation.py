@@ -74,9 +74,3 @@ def valid_reports(bronze: DataFrame, tz: str = config.TIME_ZONE) -> DataFrame:
 def clean_reports(bronze: DataFrame, tz: str = config.TIME_ZONE) -> DataFrame:
     """Bronze rows with identical rows removed, then validated."""
     return valid_reports(bronze.distinct(), tz)
-
-
-def split_valid(bronze: DataFrame, tz: str = config.TIME_ZONE) -> tuple[DataFrame, DataFrame]:
-    """(good, bad) rows; both carry ``day`` and rounded coordinates."""
-    df = with_local_day(rounded_coordinates(bronze), tz).withColumn("_ok", is_valid())
-    return df.where("_ok").drop("_ok"), df.where(~F.col("_ok")).drop("_ok")
