@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from headway.llm.batches import as_bytes, free_names, slices, texts
 from headway.operators.graphs import component_labels
@@ -56,15 +57,17 @@ def fingerprint_texts(raw: list[bytes], shingle_words: int, seed: int) -> np.nda
     return out
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
-    """doc_id and fingerprint (a signed long holding the 64 bits) of every document row."""
+def fingerprints(rows: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
+    """The rows with their text replaced by its fingerprint (a signed long holding the 64 bits)."""
+    kept = [f for f in rows.schema if f.name != "text"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=2 << 20):
             found = fingerprint_texts(as_bytes(batch.column("text")), shingle_words, seed)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.record_batch([*(batch.column(n) for n in names), pa.array(found.view(np.int64))], [*names, "fingerprint"])
 
-    return texts(docs).mapInArrow(run, "doc_id long, fingerprint long")
+    names = [f.name for f in kept]
+    return rows.mapInArrow(run, StructType([*kept, StructField("fingerprint", LongType())]))
 
 
 def plane(bits: np.ndarray) -> int:
@@ -176,14 +179,26 @@ def fingerprint_links(nodes: DataFrame, radius: int) -> DataFrame:
 
 
 def keep_first_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = 2, seed: int = 42) -> DataFrame:
-    """The documents without near copies: of each component, the one with the smallest doc_id.
+    """One row of each component of near copies: that with the smallest doc_id.
 
-    Rows without a doc_id stay unless an equal fingerprint belongs to a document that has one.
+    Rows without a doc_id come last. Rows may share a doc_id: they are told apart by their
+    texts, and of rows that are alike in both, one stays. Texts without a word are near copies
+    of each other, null ones too.
     """
-    found = near_duplicates(docs, shingle_words, radius, seed)
-    of, = free_names(docs, "_id")
-    keep = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(of)).distinct()
-    return docs.join(keep.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col(of)), "left_semi")
+    spark = docs.sparkSession
+    of, key = free_names(docs, "_of", "_key")
+    # A row is known by its id (0 for none) and a hash of whether it has one and of its text.
+    names = {of: F.coalesce("doc_id", F.lit(0).cast("long")), key: F.xxhash64(F.col("doc_id").isNull(), F.coalesce("text", F.lit("")))}
+    named = docs.withColumns(names)
+    path = fresh_dir(spark, "fingerprints")
+    rows = named.select(F.col("doc_id").isNull().alias("no_id"), of, key, F.coalesce("text", F.lit("")).alias("text"))
+    fingerprints(rows, shingle_words, seed).write.parquet(path)
+    first = spark.read.parquet(path).groupBy("fingerprint").agg(F.min(F.struct("no_id", of, key)).alias("first"))
+    # Fingerprints stand for themselves here, since several may belong to one doc_id.
+    label = component_labels(fingerprint_links(first.select("fingerprint", F.col("fingerprint").alias("doc_id")), radius))
+    placed = first.join(label, first.fingerprint == label.id, "left")
+    keep = placed.groupBy(F.coalesce("component_id", "fingerprint")).agg(F.min("first").alias("first")).select(f"first.{of}", f"first.{key}")
+    return named.join(keep.hint("shuffle_hash"), [of, key], "left_semi").dropDuplicates([of, key]).select(*docs.columns)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, seed: int = 42) -> DataFrame:
@@ -196,7 +211,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, se
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "fingerprints")
-    fingerprints(docs, shingle_words, seed).write.parquet(path)
+    fingerprints(texts(docs), shingle_words, seed).write.parquet(path)
     marked = spark.read.parquet(path)
     # Equal fingerprints are one node, named by its smallest document.
     nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))

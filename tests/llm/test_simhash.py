@@ -46,10 +46,23 @@ def test_odd_rows(spark):
     assert sorted(r.fingerprint for r in rows) == sorted(f"{plain_fingerprint(r.text):016x}" for r in docs.collect())
     assert {r.component_id for r in rows if r.fingerprint == "0" * 16} == {1}
     kept = simhash.keep_first_of_each(docs)
-    assert kept.columns == docs.columns and sum(r.text == "The cat sat on the mat." for r in kept.collect()) == 2  # its row is there twice
+    assert kept.columns == docs.columns
+    # One row per component: rows under a shared id are told apart, repeated rows are not.
+    prints = {i: plain_fingerprint(r.text) for i, r in enumerate(docs.collect())}
+    left = [plain_fingerprint(r.text) for r in kept.collect()]
+    assert len(left) == len(set(plain_components(prints).values())) and len(set(left)) == len(left)
+    assert {"another text under the same id", "no id", "The cat sat on the mat."} <= {r.text for r in kept.collect()}
+    assert simhash.keep_first_of_each(docs.limit(0)).count() == 0
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_text_of_its_own_stays_whatever_shares_its_id(spark):
+    # Made-up rows: id 2 has a copy of text 1 and a text of its own; a copy without an id goes.
+    rows = [(1, "a b c d", 0), (2, "a b c d", 1), (2, "some other words here", 2), (None, "a b c d", 3), (None, "x y z", 4), (None, "x y z", 4)]
+    kept = simhash.keep_first_of_each(spark.createDataFrame(rows, "doc_id long, text string, _of int")).collect()
+    assert sorted(r._of for r in kept) == [0, 2, 4]
+
+
 def linked(links, n):
     parent = list(range(n))
 
