@@ -41,12 +41,28 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*part), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
+def may_be_among(rows: DataFrame, key: str, members: DataFrame, filter_bytes: int) -> DataFrame:
+    """Add ``maybe``: false only if the hash ``key`` is surely none of those of ``members``.
+
+    One bit per hash, in a table of ``filter_bytes`` at most that every task gets. The more
+    members, the more rows are true without need; none is ever false in error.
+    """
+    bit = lambda: F.pmod(F.col(key), F.lit(8 * filter_bytes)) + 1
+    bits = members.select(F.bitmap_bucket_number(bit()).alias("_bucket"), F.bitmap_bit_position(bit()).alias("_at"))
+    bits = bits.groupBy("_bucket").agg(F.bitmap_construct_agg("_at").alias("_bits"))
+    at = F.bitmap_bit_position(bit())
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("_b", F.bitmap_bucket_number(bit())).join(F.broadcast(bits), F.col("_b") == F.col("_bucket"), "left")
+    return found.withColumn("maybe", F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))).drop("_b", "_bucket", "_bits")
+
+
+def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, filter_bytes: int = 32 << 20) -> None:
     """Write a record per row of ``pages`` (page_id, url, html) into new archives under ``path``.
 
     Null html is an empty payload, a null url an empty target. Payloads under
     ``min_revisit_bytes`` are always stored. Rows without a page_id are stored in full, and
-    so is a repeated row whose id is the smallest of its payload.
+    so is a repeated row whose id is the smallest of its payload. Only pages that a filter of
+    ``filter_bytes`` takes for revisits are shuffled to tell whether they are.
     """
     pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", base32_sha1(F.col("html"))).withColumn("bytes", F.octet_length("html"))
@@ -55,8 +71,12 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
     first = small.groupBy("digest").agg(F.min("page_id").alias("response"), F.max("page_id").alias("last"))
     first = first.where("response < last").select(F.col("digest").alias("d"), "response")
     revisits = small.join(first, (F.col("digest") == F.col("d")) & (F.col("page_id") > F.col("response")))
-    revisits = revisits.select(F.col("page_id").alias("id"), "d", "response").distinct().hint("shuffle_hash")
-    typed = pages.join(revisits, (F.col("page_id") == F.col("id")) & (F.col("digest") == F.col("d")), "left")
+    revisits = revisits.select(F.col("page_id").alias("id"), "d", "response").distinct()
+    pages = pages.withColumn("hash", F.xxhash64("page_id", "digest"))
+    marked = may_be_among(pages, "hash", revisits.select(F.xxhash64("id", "d").alias("hash")), filter_bytes)
+    same_page = (F.col("page_id") == F.col("id")) & (F.col("digest") == F.col("d"))
+    checked = marked.where("maybe").join(revisits.hint("shuffle_hash"), same_page, "left").drop("id", "d")
+    typed = marked.where("not maybe").withColumn("response", F.lit(None).cast("long")).unionByName(checked)
     again = F.col("response").isNotNull()
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit(END))

@@ -5,7 +5,7 @@ import hashlib
 
 import pytest
 
-from headway.llm.warc import read_warc, write_warc
+from headway.llm.warc import may_be_among, read_warc, write_warc
 
 
 def page_rows():
@@ -15,10 +15,10 @@ def page_rows():
     return [(i, f"http://h/{i}\r\nX: y", h, "extra") for i, h in enumerate(html)] + [(None, None, "no id", None)]
 
 
-@pytest.mark.parametrize("range_bytes", [64, 1000, 1 << 20])
-def test_round_trip(spark, tmp_path, range_bytes):
+@pytest.mark.parametrize("range_bytes, filter_bytes", [(64, 1), (1000, 4), (1 << 20, 32 << 20)])
+def test_round_trip(spark, tmp_path, range_bytes, filter_bytes):
     rows = page_rows()
-    write_warc(spark.createDataFrame(rows, "page_id long, url string, html string, digest string").coalesce(2), str(tmp_path / "w"))
+    write_warc(spark.createDataFrame(rows, "page_id long, url string, html string, digest string").coalesce(2), str(tmp_path / "w"), 0, filter_bytes)
     got = {r.page_id: r for r in read_warc(spark, str(tmp_path / "w"), range_bytes).collect()}
     assert len(got) == len(rows)
     first = {}
@@ -31,6 +31,13 @@ def test_round_trip(spark, tmp_path, range_bytes):
         assert bytes(r.payload) == (data if response == i else b"")
 
 
+def test_filter_misses_no_member_and_rules_most_others_out(spark):
+    hashes = spark.range(4000).selectExpr("id", "xxhash64(id) h")
+    rows = may_be_among(hashes, "h", hashes.where("id % 40 = 0").select("h"), 4096).collect()
+    assert len(rows) == 4000 and all(r.maybe for r in rows if r.id % 40 == 0)
+    assert sum(r.maybe for r in rows) < 150
+
+
 def test_small_payloads_are_always_stored(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abcdef"), (4, "u", "abcdef")], "page_id long, url string, html string")
     write_warc(pages, str(tmp_path / "w"), min_revisit_bytes=5)
