@@ -12,11 +12,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from headway import config
 from headway.functions import local_date
 from headway.schemas import BRONZE
+from headway.sources.csv_records import csv_records
 from headway.sources.exports import CSV_VERBATIM
 from headway.sources.store import Files, Store
 
@@ -28,13 +29,14 @@ IMPORTED = StructType([StructField("export_date", DateType(), True), *BRONZE.fie
 def read_nightly_exports(spark: SparkSession, paths: list[str], tz: str = config.TIME_ZONE) -> DataFrame:
     """The records of nightly exports, with ``export_date`` from the file's name.
 
-    Quoted text may hold line breaks, so a file is read by one task: a night's reports.
+    Many tasks share a file, however large a night's reports are.
     """
-    text = StructType([StructField(n, StringType(), True) for n in EXPORTED.names])
-    reader = spark.read.schema(text).options(**CSV_VERBATIM, multiLine=True, enforceSchema=False, lineSep="\n")
-    rows = reader.csv(paths).withColumn("_name", F.col("_metadata.file_name"))
+    text = ", ".join(f"`{n}` string" for n in EXPORTED.names)
+    options = {k: str(v).lower() if isinstance(v, bool) else v for k, v in CSV_VERBATIM.items() if k != "header"}
+    record = F.from_csv("record", text, {**options, "multiLine": "true", "lineSep": "\n"})
+    rows = csv_records(spark, paths, EXPORTED.names).select("path", record.alias("r")).select("path", "r.*")
     values = [F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in EXPORTED.fields]
-    day = F.to_date(F.regexp_extract("_name", EXPORT_NAME, 1), "dd-MM-yyyy")
+    day = F.to_date(F.regexp_extract(F.element_at(F.split("path", "/"), -1), EXPORT_NAME, 1), "dd-MM-yyyy")
     return rows.select(day.alias("export_date"), *values).withColumn("obs_date", local_date("dt_colc", tz))
 
 

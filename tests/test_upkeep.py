@@ -2,11 +2,16 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
+
 from headway.plans.history import EXPORTED, IMPORTED, import_exports
 from headway.plans.releases import archived
 from headway.plans.upkeep import compact, drop_archived, file_sizes, version_places
 from headway.schemas import BRONZE, ROUTES
 from headway.session import use_utc
+from headway.sources.csv_records import csv_records
 from headway.sources.store import Store
 
 
@@ -78,3 +83,18 @@ def test_exports_are_imported_once_and_verbatim(spark, tmp_path):
     assert {(r.id, r.trip_trip_id, r.trip_route_id, r.position_bearing, r.position_speed, r.timestamp) for r in rows} == {
         (None, "5.0", "0012", None, 10.0, 1709338500)
     }
+
+
+def test_tasks_share_a_csv_file(spark, tmp_path):
+    # Made-up text whose line breaks, quotes and blank lines fall on every edge between the parts of the file.
+    values = ["plain", "two\nlines", '"', '\n"\n', "a,b", "", 'x""\n\n"y', "é\r\n", "last"] * 4
+    quoted = ['"' + v.replace('"', '""') + '"' if set(v) & set(',"\r\n') else v for v in values]
+    path = tmp_path / "a night.csv"
+    path.write_bytes(("id,text\n" + "\n".join(f"{i},{v}" + "\n" * (i % 5 == 0) for i, v in enumerate(quoted))).encode())
+    for range_bytes in (1, 7, 40, 1 << 20):
+        records = csv_records(spark, [str(path)], ["id", "text"], range_bytes)
+        assert sorted((r.record.rstrip("\n") for r in records.collect()), key=lambda r: int(r.split(",")[0])) == [f"{i},{v}" for i, v in enumerate(quoted)]
+    parts = csv_records(spark, [str(path)], ["id", "text"], 40).select(F.spark_partition_id()).distinct().count()
+    assert parts > 3
+    with pytest.raises(PythonException, match="has the columns"):
+        csv_records(spark, [str(path)], ["text", "id"]).collect()
