@@ -20,8 +20,10 @@ TABLE = 10  # log2 of the slots for contexts of either order, per block
 REFRESH = 64  # steps between updates of the order-0 ranges
 LARGEST = 1 << 24  # ids are smaller
 IDS = np.uint32(LARGEST - 1)
-SPAN = 16  # classes that are searched together
-ODD, ODDER, ONE = np.uint64(0x9E3779B1), np.uint64(0xC2B2AE35), np.uint64(1)
+HALVES = (128, 64, 32, 16, 8, 4, 2, 1)
+CLASSES = 256  # places for classes in the order-0 ranges; a power of two, for the search
+ODD, ODDER = np.uint32(0x9E3779B1), np.uint32(0xC2B2AE35)
+SURER = np.array([1, 2, 3, 3], np.uint32) << 24  # after one more hit
 
 
 def id_classes(largest: int = LARGEST) -> tuple[np.ndarray, np.ndarray]:
@@ -34,6 +36,7 @@ def id_classes(largest: int = LARGEST) -> tuple[np.ndarray, np.ndarray]:
 
 
 FIRST, BITS = id_classes()
+CLASS = np.repeat(np.arange(len(FIRST), dtype=np.uint8), 1 << BITS.astype(np.int64))  # of every id
 
 
 class Coder:
@@ -54,20 +57,19 @@ class Coder:
         self.at[lanes] += 1
         return out
 
-    def target(self, lanes: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """Where in 0..total each block's code points."""
-        return np.minimum((self.code[lanes] - self.low[lanes]) // (self.range[lanes] // total), total - np.uint64(1))
+    def ahead(self, lanes: np.ndarray | slice) -> np.ndarray:
+        """How far into its range each block's code points."""
+        return self.code[lanes] - self.low[lanes]
 
-    def narrow(self, lanes: np.ndarray, below: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        """Code what takes ``size`` of ``total`` and begins at ``below``."""
-        part = self.range[lanes] // total
-        low, width = self.low[lanes] + part * below, part * size
+    def narrow(self, lanes: np.ndarray | slice, below: np.ndarray, width: np.ndarray) -> None:
+        """Go on with the ``width`` of each range that begins at ``below``. A slice takes the first blocks."""
+        low = self.low[lanes] + below
         fixed = (low ^ (low + width)) <= LOW
         short = width <= LOW
         width = np.where(short & ~fixed, (np.uint64(0) - low) & LOW, width)
         out = np.flatnonzero(fixed | short)
         if len(out):
-            own = lanes[out]
+            own = out if isinstance(lanes, slice) else lanes[out]
             if self.decoding:
                 self.code[own] = self.code[own] << WORD | self._next(own)
             else:
@@ -89,55 +91,67 @@ def run(coder: Coder, lengths: np.ndarray, ids: np.ndarray) -> None:
 
     ``lengths`` descend, so the blocks still running are the first ones.
     """
-    n, classes = len(lengths), -(-len(FIRST) // SPAN) * SPAN
+    n, classes = len(lengths), len(FIRST)
     # Per block and context: the id that followed last and, above it, how often in a row it did.
     follower = [np.zeros(n << TABLE, np.uint32) for _ in range(2)]
     mix = np.ones((n * 32, 3), np.int64)  # order 2, order 1, neither
-    held = np.ones((n, classes), np.int64)
-    sums = np.zeros((n, classes + 1), np.uint64)
+    held = np.ones((n, classes), np.uint32)
+    sums = np.full((n, CLASSES), 1 << 31, np.uint32)  # past the last class: more than any sum
+    sums[:, 0] = 0
     flat = sums.reshape(-1)
-    last, before = np.zeros(n, np.uint64), np.zeros(n, np.uint64)
+    last, before = np.zeros(n, np.uint32), np.zeros(n, np.uint32)
     running = n - np.searchsorted(lengths[::-1], np.arange(len(ids)), "right")
-    every = np.arange(n)
+    slots, contexts = np.arange(n) << TABLE, np.arange(n) << 5
     for step, k in enumerate(running):
         if step % REFRESH == 0:
-            np.cumsum(held, axis=1, out=sums[:, 1:], dtype=np.uint64)
-        lanes, last, before = every[:k], last[:k], before[:k]
-        place = [lanes << TABLE | (h & LOW).astype(np.int64) >> 32 - TABLE for h in (last * ODD + before * ODDER, last * ODD)]
+            np.cumsum(held, axis=1, out=sums[:, 1 : classes + 1], dtype=np.uint32)
+        last, before = last[:k], before[:k]
+        alone = last * ODD
+        place = [slots[:k] + (h >> 32 - TABLE) for h in (alone + before * ODDER, alone)]
         cells = [follower[o].take(place[o]) for o in (0, 1)]
         guess = [c & IDS for c in cells]
         sure = [c >> 24 for c in cells]
-        context = lanes * 32 + sure[0] * 8 + sure[1] * 2 + (guess[0] == guess[1])
+        context = contexts[:k] + (sure[0] * 8 + sure[1] * 2 + (guess[0] == guess[1]))
         odds = mix.take(context, axis=0)
         first, second = odds[:, 0], odds[:, 0] + odds[:, 1]
         total = second + odds[:, 2]
+        part = coder.range[:k] // total.astype(np.uint64)
+        first, second = part * first.astype(np.uint64), part * second.astype(np.uint64)
         if coder.decoding:
-            point = coder.target(lanes, total.astype(np.uint64)).astype(np.int64)
-            which = (point >= first).astype(np.int64) + (point >= second)
+            ahead = coder.ahead(slice(k))
+            which = (ahead >= first).astype(np.int64) + (ahead >= second)
             now = np.where(which == 0, guess[0], guess[1])
         else:
             now = ids[step, :k]
             which = np.where(now == guess[0], 0, np.where(now == guess[1], 1, 2))
-        begin = np.where(which == 0, 0, np.where(which == 1, first, second))
-        size = np.where(which == 0, first, np.where(which == 1, odds[:, 1], odds[:, 2]))
-        coder.narrow(lanes, begin.astype(np.uint64), size.astype(np.uint64), total.astype(np.uint64))
+        begin = np.where(which == 0, np.uint64(0), np.where(which == 1, first, second))
+        end = np.where(which == 0, first, np.where(which == 1, second, part * total.astype(np.uint64)))
+        coder.narrow(slice(k), begin, end - begin)
         rest = np.flatnonzero(which == 2)
         if len(rest):
-            row = rest * (classes + 1)
+            row = rest * CLASSES
             whole = flat.take(row + classes)
-            if coder.decoding:  # first the span of classes, then the class in it
-                point = coder.target(rest, whole)[:, None]
-                span = SPAN * (sums[rest, SPAN::SPAN] <= point).sum(axis=1)
-                kind = span + (flat.take((row + span + 1)[:, None] + np.arange(SPAN - 1)) <= point).sum(axis=1)
+            part = coder.range[rest] // whole
+            if coder.decoding:
+                point = np.minimum(coder.ahead(rest) // part, whole - np.uint32(1)).astype(np.uint32)
+                at = row
+                for half in HALVES:
+                    at = at + half * (flat.take(at + half) <= point)
+                kind = at - row
+            else:
+                kind = CLASS.take(now[rest])
+                at = row + kind
+            begin = flat.take(at)
+            coder.narrow(rest, part * begin, part * (flat.take(at + 1) - begin))
+            bits = BITS.take(kind)
+            part = coder.range[rest] >> bits
+            if coder.decoding:
+                offset = np.minimum(coder.ahead(rest) // part, (np.uint64(1) << bits) - np.uint64(1))
             else:
-                kind = np.searchsorted(FIRST, now[rest], "right") - 1
-            begin = flat.take(row + kind)
-            coder.narrow(rest, begin, flat.take(row + kind + 1) - begin, whole)
-            wide = np.uint64(1) << BITS[kind]
-            at = coder.target(rest, wide) if coder.decoding else (now[rest] - FIRST[kind]).astype(np.uint64)
-            coder.narrow(rest, at, ONE, wide)
+                offset = (now[rest] - FIRST.take(kind)).astype(np.uint64)
+            coder.narrow(rest, part * offset, part)
             if coder.decoding:
-                now[rest] = FIRST[kind] + at.astype(np.int64)
+                now[rest] = FIRST.take(kind) + offset.astype(np.int64)
             held.reshape(-1)[rest * classes + kind] += 24
         if coder.decoding:
             ids[step, :k] = now
@@ -146,8 +160,8 @@ def run(coder: Coder, lengths: np.ndarray, ids: np.ndarray) -> None:
         if len(full):
             mix[full] = mix[full] // 2 + 1
         for o in (0, 1):
-            follower[o][place[o]] = now | np.where(guess[o] == now, np.minimum(sure[o] + 1, 3), 0).astype(np.uint32) << 24
-        last, before = now.astype(np.uint64), last
+            follower[o][place[o]] = now | SURER.take(sure[o]) * (guess[o] == now)
+        last, before = now, last
 
 
 def block_lengths(n: int, block: int) -> np.ndarray:

@@ -15,11 +15,16 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+import string
 import struct
+from collections.abc import Callable
 from dataclasses import dataclass
 
 # Words remembered per Python worker; a full cache is emptied and filled anew.
 CACHED_WORDS = 700_000
+# Letters that normalising leaves alone, but for their case.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 @dataclass(frozen=True)
@@ -61,28 +66,74 @@ def word_prefix(config: dict) -> str | None:
     return "" if by_word and kept_only and no_space and plain else None
 
 
+def letters_alone(tokenizer, config: dict) -> Callable[[str], list[int]] | None:
+    """Encodes a lower-case word of Latin letters by the tokenizer's model alone.
+
+    None if the tokenizer doesn't lower-case its text, or might cut such a word or join it
+    to the punctuation after it. ``config`` is one for which words stand alone.
+    """
+    from tokenizers import pre_tokenizers
+
+    split, *rest = config["pre_tokenizer"].get("pretokenizers", [{}])
+    before, letters, _ = split.get("pattern", {}).get("Regex", "").partition("|[\\p{L}]+|")
+    lowers = '"Lowercase"' in json.dumps(config.get("normalizer"))
+    named = any(t["content"][:1].isalpha() for t in config.get("added_tokens", []))
+    if not letters or not rest or not lowers or named or not all(re.fullmatch("'[a-z]+", x) for x in before.split("|")):
+        return None
+    by_byte = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    written = {c: by_byte.pre_tokenize_str(chr(c))[0][0] for c in range(ord("a"), 256) if LATIN.match(chr(c))}
+    model = tokenizer.model
+    return lambda word: [t.id for t in model.tokenize(word.translate(written))]
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _NotAlone(Exception):
     """The text has a run of white space that the tokenizer sees as a whole."""
 
 
+class _Letters(dict):
+    """Packed ids by lower-case word of Latin letters, filled on demand."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = packed(self.encode(word))
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        if len(word) < 64:
+            self[word] = ids
+        return ids
+
+
 class _Words(dict):
     """Packed ids by word, filled on demand.
 
     A comma or full stop after letters, and a single line break between words, are always
     tokens apart in the splits that :func:`word_prefix` allows, so such words are put
     together from parts that are known more often. ``bare`` has words with no space before.
+    With ``letters``, the letters that a word begins with are such a part too.
     """
 
-    def __init__(self, encode, prefix: str, bare: _Words | None = None):
+    def __init__(self, encode, prefix: str, bare: _Words | None = None, letters: _Letters | None = None):
         super().__init__()
-        self.encode, self.prefix = encode, prefix
+        self.encode, self.prefix, self.letters = encode, prefix, letters
         self.bare = self if bare is None else bare
 
     def __missing__(self, word: str) -> bytes:
         if self.prefix and (not word or word[0].isspace()):
             raise _NotAlone
         before, line, after = word.partition("\n")
-        if word[-1:] in (",", ".") and word[:-1].isalpha():
+        start = None if self.letters is None else LATIN.match(word)
+        if start and start.end() == len(word):
+            ids = self.letters[word.lower()]
+        elif start and word[start.end()] in string.punctuation:
+            ids = self.letters[start[0].lower()] + self[word[start.end() :]]
+        elif word[-1:] in (",", ".") and word[:-1].isalpha():
             ids = self[word[:-1]] + self.bare[word[-1]]
         elif before and after and not before[-1].isspace() and not after[0].isspace():
             ids = self[before] + self.bare[line] + self.bare[after]
@@ -112,12 +163,17 @@ class Encoder:
             tokenizer.no_truncation()
             tokenizer.no_padding()
             self._ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-            prefix = word_prefix(json.loads(file.data))
-        self._words = None if prefix is None else _Words(self._whole, prefix, _Words(self._whole, ""))
+            config = json.loads(file.data)
+            prefix = word_prefix(config)
+        self._words = None
+        if prefix == "":
+            letters = letters_alone(tokenizer, config)
+            self._words = _Words(self._whole, "", letters=letters and _Letters(letters))
+        elif prefix:
+            self._words = _Words(self._whole, prefix, _Words(self._whole, ""))
 
     def _whole(self, text: str) -> bytes:
-        ids = self._ids(text)
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return packed(self._ids(text))
 
     def encode(self, text: str) -> bytes:
         if self._words is not None:

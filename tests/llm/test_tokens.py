@@ -15,7 +15,7 @@ from conftest import data_dir
 from headway.llm import queries
 from headway.llm.packing import pack_documents, piece_lengths, write_buckets
 from headway.llm.token_counts import count_tokens, read_cache
-from headway.llm.tokens import encoder, read_tokenizer
+from headway.llm.tokens import Encoder, encoder, read_tokenizer
 from odd import odd_docs
 
 
@@ -42,6 +42,15 @@ def test_cached_encoding_is_the_librarys(name):
     check()
 
 
+def test_words_are_put_together_from_known_letters(monkeypatch):
+    e = Encoder(read_tokenizer("word_bpe_49k.json"))
+    asked, whole = [], e._words.encode
+    monkeypatch.setattr(e._words, "encode", lambda text: asked.append(text) or whole(text))
+    text = "Déjà déjà, DÉJÀ$$ (déjà) déjà's"
+    assert np.frombuffer(e.encode(text), "<u4").tolist() == library_ids("word_bpe_49k.json", text)
+    assert set(asked) == {",", "$$", "(déjà)", "'s"}
+
+
 def test_sentencepiece_files_are_encoded_too():
     assert len(encoder(read_tokenizer("piece_bpe_32k.model")).encode("The cat sat on the mat.")) > 0
 
