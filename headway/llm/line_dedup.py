@@ -37,9 +37,13 @@ SIGNATURE = 8
 SKETCH_WORDS = 8  # of 64 bits; a power of two
 LEADERS = 4  # lines of each band that all others in it are compared with
 MORE_LEADERS = 16  # further ones, for the few lines that are still apart
-# Up to this many candidate lines or changed documents travel to every task; more are shuffled.
+# Up to this many changed documents travel to every task; more are shuffled.
 BROADCAST_ROWS = 200_000
+BITMAP_WORDS = 1 << 20  # of 64 bits; a power of two
 UNSPACED = 24  # characters per word, on average, beyond which a line has no real words
+# The text of a shingle is looked at from where it starts; then the match moves on by a word or a character.
+AT_WORDS = rf"(?s)(?=([^ ]{{{SHINGLE_CHARS},}}|.{{1,{SHINGLE_CHARS}}}))[^ ]* ?"
+EVERYWHERE = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))."
 
 
 def normal(line: Column) -> Column:
@@ -51,26 +55,16 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def at_words(words: Column) -> Column:
-    def shingle(word: Column, i: Column) -> Column:
-        text = F.array_join(F.slice(words, i + 1, F.lit(4)), " ")
-        return F.xxhash64(F.substring(text, F.lit(1), F.greatest(F.lit(SHINGLE_CHARS), F.length(word))))
-
-    return F.transform(words, shingle)
-
-
-def everywhere(letters: Column) -> Column:
-    places = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(letters) - SHINGLE_CHARS + 1))
-    return F.transform(places, lambda i: F.xxhash64(F.array_join(F.slice(letters, i, SHINGLE_CHARS), "")))
-
-
 def shingles(line: Column) -> Column:
     """Hashes of a normalised line's shingles."""
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     unspaced = F.length(line) > UNSPACED * (spaces + 1)
-    return F.array_distinct(
-        F.when(unspaced, with_value(F.split(line, ""), everywhere)).otherwise(with_value(F.split(line, " "), at_words))
-    )
+
+    def found(pattern: str) -> Column:
+        return F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
+
+    at_words = F.transform(found(AT_WORDS), lambda text: F.xxhash64(F.substring_index(text, " ", 4)))
+    return F.array_distinct(F.when(unspaced, F.transform(found(EVERYWHERE), lambda text: F.xxhash64(text))).otherwise(at_words))
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
@@ -114,6 +108,17 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def probably_in(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The lines whose id is among ``ids``, and few others: a bitmap of fixed size goes to every task."""
+    word, bit = (F.col("id").bitwiseAND(BITMAP_WORDS - 1)).cast("int"), F.expr("cast(shiftrightunsigned(id, 58) as int)")
+    words = ids.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(id, 58) as int))")).alias("bits"))
+    every = ids.sparkSession.range(BITMAP_WORDS).select(F.col("id").cast("int").alias("word")).join(words, "word", "left")
+    row = every.agg(F.sort_array(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))).alias("all"))
+    bitmap = _stored(row.select(F.col("all.bits").alias("bitmap")))
+    held = F.call_function("getbit", F.get("bitmap", word), bit) == 1
+    return lines.join(F.broadcast(bitmap), held, "left_semi")
+
+
 def line_components(lines: DataFrame, similarity: float) -> DataFrame:
     """id and component_id of every line that is like another one."""
     signature = F.slice(F.sort_array(shingles(F.col("line"))), 1, SIGNATURE)
@@ -125,8 +130,9 @@ def line_components(lines: DataFrame, similarity: float) -> DataFrame:
     held = _stored(banded.distinct())
     shared = held.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     held = _stored(held.join(shared, "band"))
-    wanted = broadcast_if_small(held.select("id").distinct(), BROADCAST_ROWS)
-    sets = lines.select("id", "line").join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    wanted = held.select("id").distinct()
+    # Most lines are like no other, so their text is dropped before it is shuffled.
+    sets = probably_in(lines.select("id", "line"), wanted).dropDuplicates(["id"]).join(wanted, "id", "left_semi")
     sets = _stored(sets.select("id", shingles(F.col("line")).alias("s")))
     members = _stored(held.join(sketches(sets), "id"))
 

@@ -4,7 +4,7 @@ import random
 
 from conftest import data_dir
 from headway.llm import queries
-from headway.llm.line_dedup import drop_repeated_lines
+from headway.llm.line_dedup import drop_repeated_lines, probably_in
 from odd import odd_docs
 from test_simhash import linked
 
@@ -62,3 +62,10 @@ def test_odd_rows(spark):
     assert sum(r.text == "The cat sat on the mat." for r in got.collect()) == 2  # its row is there twice
     assert sum(r.text is None for r in got.collect()) == sum(r.text is None for r in docs.collect())
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_like_no_other_are_dropped_early(spark):
+    lines = spark.range(-5000, 5000).selectExpr("xxhash64(id) AS id", "id AS line")
+    kept = {r.line for r in probably_in(lines, lines.where("line % 100 = 0").select("id")).collect()}
+    assert kept >= set(range(-5000, 5000, 100)) and len(kept) < 110
+    assert probably_in(lines, lines.limit(0).select("id")).count() == 0
